@@ -79,15 +79,7 @@ def _arc_tables(parsed: DataFrame) -> Column:
     )
 
 
-def scan_snapshots(files: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Parses every file once and returns its sensor elements together with
-    the file's status: ``file_name``, ``reason`` (why the file gives no
-    readings: ``empty``, ``malformed`` or ``no_snapshot``; null when it gives
-    some), ``pos`` (0-based among the ARC children of its table; null on the
-    one row of a file without elements) and the nine attributes as text in
-    ``ident`` .. ``vitesse_brp``. With ``keep_empty`` an empty attribute stays
-    ``''``; otherwise missing and empty both give null."""
-    parsed = parse_snapshot_bodies(files)
+def _file_reason(parsed: DataFrame):
     tables = F.coalesce(_arc_tables(parsed), F.array())
     n_arcs = F.aggregate(
         tables,
@@ -100,6 +92,19 @@ def scan_snapshots(files: DataFrame, keep_empty: bool = False) -> DataFrame:
         .when(~F.col("well_formed"), F.lit("malformed"))
         .when(n_arcs <= 0, F.lit("no_snapshot"))
     )
+    return tables, reason
+
+
+def scan_snapshots(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Parses every file once and returns its sensor elements together with
+    the file's status: ``file_name``, ``reason`` (why the file gives no
+    readings: ``empty``, ``malformed`` or ``no_snapshot``; null when it gives
+    some), ``pos`` (0-based among the ARC children of its table; null on the
+    one row of a file without elements) and the nine attributes as text in
+    ``ident`` .. ``vitesse_brp``. With ``keep_empty`` an empty attribute stays
+    ``''``; otherwise missing and empty both give null."""
+    parsed = parse_snapshot_bodies(files)
+    tables, reason = _file_reason(parsed)
     per_file = parsed.select("file_name", reason.alias("reason"), tables.alias("tables"))
     per_table = per_file.select("file_name", "reason", F.explode_outer("tables").alias("tbl"))
     arcs = per_table.select(
@@ -122,4 +127,6 @@ def arc_elements(files: DataFrame, keep_empty: bool = False) -> DataFrame:
 def snapshot_status(files: DataFrame) -> DataFrame:
     """Per file: ``file_name`` and the ``reason`` it gives no readings, null
     when it gives some."""
-    return scan_snapshots(files).select("file_name", "reason").dropDuplicates(["file_name"])
+    parsed = parse_snapshot_bodies(files)
+    _, reason = _file_reason(parsed)
+    return parsed.select("file_name", reason.alias("reason"))
