@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from arcflow.functions import int32_value, state_summary
 from arcflow.operators.sqltext import NAMED, int_sql
 
-STATE = int32_value("state")
-FLOW = int32_value("flow")
-
 
 def named(readings: DataFrame) -> DataFrame:
     """Rows whose name is neither null nor empty."""
@@ -29,10 +26,11 @@ def named(readings: DataFrame) -> DataFrame:
 
 def with_measures(readings: DataFrame) -> DataFrame:
     """Adds ``state_num`` and ``flow_num``, the parsed state and flow."""
-    return readings.withColumn("state_num", STATE).withColumn("flow_num", FLOW)
+    return readings.withColumn("state_num", int32_value("state")).withColumn("flow_num", int32_value("flow"))
 
 
-def state_count_columns(state: Column = F.col("state_num")) -> list[Column]:
+def state_count_columns(state: Column | None = None) -> list[Column]:
+    state = F.col("state_num") if state is None else state
     return [
         F.count_if(state == 0).alias("n_unknown"),
         F.count_if(state == 1).alias("n_fluid"),
@@ -41,9 +39,10 @@ def state_count_columns(state: Column = F.col("state_num")) -> list[Column]:
     ]
 
 
-def mean_known_state(state: Column = F.col("state_num")) -> Column:
+def mean_known_state(state: Column | None = None) -> Column:
     """Sum of all states (any code) over the number of states above 0; null
     when none is above 0."""
+    state = F.col("state_num") if state is None else state
     return F.try_divide(F.sum(state), F.count_if(state > 0))
 
 

@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arcflow.operators.joins import bounded_broadcast, catalog_names
 
@@ -51,7 +52,7 @@ HAVING COUNT(DISTINCT name) + MAX(CASE WHEN name IS NULL THEN 1 ELSE 0 END) > 1
 """
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _not_nfc(names: pd.Series) -> pd.Series:
     """True where a text differs from its Unicode NFC form."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s) != s)
