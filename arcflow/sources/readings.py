@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+CSV_NULL_MARKER = "\u0000"
+
 
 def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The readings as twelve text columns, taken by position.
@@ -36,8 +38,11 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     if fmt == "csv":
         reader = spark.read.schema(READINGS_TEXT_SCHEMA)
         for k, v in CSV_OPTIONS.items():
-            if k != "emptyValue":
-                reader = reader.option(k, v)
+            reader = reader.option(k, v)
+        # An unquoted empty field is null and a quoted one is ''. The parser
+        # gives the null marker for the former only, so the marker must be a
+        # text that cannot occur in a field.
+        reader = reader.option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
         return reader.option("mode", "PERMISSIVE").csv(path)
     if fmt != "parquet":
         raise ValueError(f"unknown readings format {fmt!r}")
