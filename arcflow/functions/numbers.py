@@ -2,15 +2,19 @@
 
 Every measure arrives as text. A text is a whole number when, with surrounding
 white space removed, it is an optional sign followed by decimal digits and its
-value fits a 32-bit signed integer; anything else (``n/d``, ``12,5``, ``-``,
-empty, out of range) is missing.
+value fits a 32-bit signed integer; anything else (``n/d``, ``12,5``, ``1.0``,
+``-``, empty, out of range) is missing.
+
+Spark's own ``try_cast(text AS INT)`` follows exactly that rule (it strips
+ASCII white space and control characters around the digits and rejects
+fractions, exponents and overflow), and it is much cheaper than a regular
+expression, so whole numbers use it directly.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-_DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
+_DECIMAL_CHARS = "0123456789+-. \t\n\r\f"
 
 
 def _col(c) -> Column:
@@ -19,8 +23,7 @@ def _col(c) -> Column:
 
 def int32_value(c) -> Column:
     """The 32-bit integer value of a text column, or null when it is not one."""
-    digits = F.regexp_extract(_col(c), _INT_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return _col(c).try_cast("int")
 
 
 def strict_int32_value(c, label: str) -> Column:
@@ -37,5 +40,8 @@ def strict_int32_value(c, label: str) -> Column:
 def decimal_value(c) -> Column:
     """The double value of a text column written with an optional sign and a
     dot as decimal separator, or null otherwise (``12,5`` and ``-`` are null)."""
-    digits = F.regexp_extract(_col(c), _DECIMAL_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("double"))
+    text = _col(c)
+    # try_cast also reads exponents, NaN and Infinity; a text made only of
+    # digits, signs, dots and white space can only be a plain decimal.
+    plain = F.translate(text, _DECIMAL_CHARS, "") == ""
+    return F.when(plain, text.try_cast("double"))

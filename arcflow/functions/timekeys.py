@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FILE_TIME = r"([0-9]{2}-[0-9]{2})-([0-9]{2}-[0-9]{2})\.xml$"
-_PAIR = r"^([0-9]{2})-([0-9]{2})$"
+_DAY_MINUTE = r"^[0-9]{2}-[0-9]{2} [0-9]{2}-[0-9]{2}$"
 
 
 def _col(c) -> Column:
@@ -31,19 +31,15 @@ def snapshot_timestamp(day, minute, year: int) -> Column:
     """``year-MM-dd HH:mm:00`` as timestamp_ntz, null when day or minute is not
     two two-digit fields or they do not form a valid date and time."""
     d, m = _col(day), _col(minute)
-    month = F.regexp_extract(d, _PAIR, 1)
-    dom = F.regexp_extract(d, _PAIR, 2)
-    hour = F.regexp_extract(m, _PAIR, 1)
-    mins = F.regexp_extract(m, _PAIR, 2)
-    ok = (month != "") & (hour != "")
+    ok = F.concat(d, F.lit(" "), m).rlike(_DAY_MINUTE)
     return F.when(
         ok,
         F.try_make_timestamp_ntz(
             F.lit(year),
-            month.cast("int"),
-            dom.cast("int"),
-            hour.cast("int"),
-            mins.cast("int"),
+            F.substring(d, 1, 2).cast("int"),
+            F.substring(d, 4, 2).cast("int"),
+            F.substring(m, 1, 2).cast("int"),
+            F.substring(m, 4, 2).cast("int"),
             F.lit(0),
         ),
     )

@@ -205,14 +205,23 @@ def direction_balance_listed(readings: DataFrame, pairs: DataFrame, max_pairs: i
     from arcflow.operators.joins import bounded_broadcast
 
     distinct_pairs = pairs.select("road", "name_a", "name_b").distinct()
-    listed = distinct_pairs.select(F.col("name_a").alias("name")).union(
-        distinct_pairs.select(F.col("name_b").alias("name"))
-    ).distinct()
+    # One row per (pair, side): a single aggregate and a single join serve
+    # both names of every pair.
+    sides = distinct_pairs.select(
+        "road", "name_a", "name_b",
+        F.explode(F.array(
+            F.struct(F.lit("a").alias("side"), F.col("name_a").alias("name")),
+            F.struct(F.lit("b").alias("side"), F.col("name_b").alias("name")),
+        )).alias("s"),
+    ).select("road", "name_a", "name_b", "s.side", "s.name")
+    listed = sides.select("name").distinct()
     wanted = readings.join(bounded_broadcast(listed, max_pairs * 2), "name", "left_semi")
     totals = name_totals(wanted, keep_empty=True).select("name", "total_flow")
-    a = totals.select(F.col("name").alias("name_a"), F.col("total_flow").alias("flow_a"))
-    b = totals.select(F.col("name").alias("name_b"), F.col("total_flow").alias("flow_b"))
-    out = distinct_pairs.join(a, "name_a", "left").join(b, "name_b", "left")
+    joined = sides.join(totals, "name", "left")
+    out = joined.groupBy("road", "name_a", "name_b").agg(
+        F.max(F.when(F.col("side") == "a", F.col("total_flow"))).alias("flow_a"),
+        F.max(F.when(F.col("side") == "b", F.col("total_flow"))).alias("flow_b"),
+    )
     hi = F.greatest("flow_a", "flow_b")
     ratio = F.when(
         F.col("flow_a").isNotNull() & F.col("flow_b").isNotNull() & (hi != 0),
