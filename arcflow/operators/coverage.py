@@ -33,18 +33,19 @@ def _with_previous(times: DataFrame) -> DataFrame:
 
 def dataset_coverage(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """One row: ``n_rows``, ``n_snapshots`` (distinct valid times),
-    ``first_ts``, ``last_ts`` and ``max_gap_s`` between consecutive times."""
-    times = snapshot_times(readings, year).cache()
-    totals = times.agg(
+    ``first_ts``, ``last_ts`` and ``max_gap_s`` between consecutive times.
+
+    The readings are first reduced to one row per time; the ordered pass and
+    the final aggregate run over that small table only."""
+    times = snapshot_times(readings, year)
+    prev = F.when(F.col("ts").isNotNull(), F.lag("ts").over(Window.orderBy(F.asc_nulls_first("ts"))))
+    gaps = times.withColumn("gap", _seconds_between(prev, F.col("ts")))
+    return gaps.agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count("ts").alias("n_snapshots"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-    )
-    gaps = _with_previous(times).agg(F.max(_seconds_between("prev", "ts")).cast("bigint").alias("max_gap_s"))
-    # Both sides are single rows.
-    return totals.join(gaps, how="left").select(
-        "n_rows", "n_snapshots", "first_ts", "last_ts", "max_gap_s"
+        F.max("gap").cast("bigint").alias("max_gap_s"),
     )
 
 

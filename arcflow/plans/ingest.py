@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from arcflow.operators import quality as qual
 from arcflow.operators.catalog import unknown_arc_ids
 from arcflow.operators.files import arcs_to_readings
-from arcflow.operators.joins import catalog_names
+from arcflow.operators.joins import bounded_broadcast, catalog_names
 from arcflow.plans.jobs import _store, catalog, feed, job_dir, readings
+from arcflow.session import checkpoint_dir
 from arcflow.schema import DEFAULT_PREFIX, DEFAULT_YEAR, READING_COLUMNS
 from arcflow.sinks import csv_compaction_sink
 from arcflow.sources import read_readings, scan_snapshots, snapshot_files
@@ -119,22 +120,25 @@ def append_new_snapshots(
     """Appends the readings of snapshot files not yet taken in to the table at
     ``target`` and returns the table's committed rows.
 
-    A run (1) fixes the set of new files by checkpointing it, (2) writes
+    A run (1) fixes the set of new file names by checkpointing it, (2) writes
     their rows into a folder of its own, ``data/run_id=<id>``, and (3) only
     then records the files in the ledger, a single small Parquet file. A run
     stopped before (3) leaves rows that no reader sees and files that the
     next run takes in again; a repeated run finds nothing new."""
     spark = files.sparkSession
+    checkpoint_dir(spark)
     taken = _ledger(spark, target).select("file_name")
-    pending = snapshot_files(files, prefix).join(taken, "file_name", "left_anti")
-    pending = pending.select("file_name", "body").checkpoint(eager=True)
-    if pending.limit(1).count() == 0:
+    snapshots = snapshot_files(files, prefix)
+    names = snapshots.select("file_name").join(taken, "file_name", "left_anti")
+    names = names.checkpoint(eager=True)
+    if names.limit(1).count() == 0:
         return read_appended(spark, target)
+    pending = snapshots.join(bounded_broadcast(names), "file_name", "left_semi").select("file_name", "body")
     run_id = uuid.uuid4().hex
     arcs = scan_snapshots(pending).where(F.col("pos").isNotNull())
     rows = arcs_to_readings(arcs, catalog_names(catalog_df))
     rows.write.mode("overwrite").parquet(posixpath.join(target, "data", f"run_id={run_id}"))
-    ledger_rows = pending.select("file_name", F.lit(run_id).alias("run_id"))
+    ledger_rows = names.select("file_name", F.lit(run_id).alias("run_id"))
     ledger_rows.coalesce(1).write.mode("append").parquet(posixpath.join(target, "_ledger"))
     return read_appended(spark, target)
 

@@ -72,12 +72,17 @@ def traffic_report(readings_df: DataFrame, k: int = 10) -> DataFrame:
         balance, "unbalanced_roads", "road", "ratio",
         F.concat(F.col("low_flow").cast("string"), F.lit(" / "), F.col("high_flow").cast("string")),
     )
-    inactive = agg.inactive_sensors(r)
-    names = agg.named(r).select("name").distinct()
-    silent = inactive.agg(
-        F.count(F.lit(1)).alias("n_zero"), F.count_if(F.col("n_known_states") == 0).alias("n_silent")
-    ).join(names.agg(F.count(F.lit(1)).alias("n_names")), how="left")
-    summary = silent.select(
+    per_name = agg.with_measures(agg.named(r)).groupBy("name").agg(
+        F.sum("flow_num").alias("_total"),
+        F.count("flow_num").alias("_n_flows"),
+        F.count_if(F.col("state_num").isin(1, 2, 3)).alias("_n_known"),
+    )
+    zero = (F.col("_n_flows") > 0) & (F.col("_total") == 0)
+    summary = per_name.agg(
+        F.count(F.lit(1)).alias("n_names"),
+        F.count_if(zero).alias("n_zero"),
+        F.count_if(zero & (F.col("_n_known") == 0)).alias("n_silent"),
+    ).select(
         F.lit("zero_flow_names").alias("section"),
         F.lit(1).alias("rank"),
         F.lit("names with zero total flow").alias("label"),
