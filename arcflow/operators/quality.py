@@ -129,3 +129,13 @@ def unparsable_measures(readings: DataFrame) -> DataFrame:
     bad_state = F.col("state").isNotNull() & int32_value("state").isNull()
     bad_flow = F.col("flow").isNotNull() & int32_value("flow").isNull()
     return readings.where(bad_state | bad_flow).select(*READING_COLUMNS)
+
+
+def short_row_filter(lines: DataFrame, min_fields: int, column: str = "value") -> DataFrame:
+    """Raw comma-separated lines with at least ``min_fields`` fields, trailing
+    empty fields not counted (a line ``a,b,,`` has two). Each analysis of the
+    flat file needs a different minimum: 3 for state counts, 6 for total
+    flow, 11 for daily flow and 12 for the per-minute mean."""
+    text = F.regexp_replace(F.col(column), ",+$", "")
+    n_fields = F.when(text == "", F.lit(0)).otherwise(F.size(F.split(text, ",")))
+    return lines.where(n_fields >= min_fields)
