@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from arcflow.functions import day_name_key
 from arcflow.operators import aggregates as agg
+from arcflow.operators import behaviour
 from arcflow.operators import catalog as cat
 from arcflow.operators import coverage as cov
 from arcflow.operators import files as fil
@@ -317,3 +318,18 @@ def csv_compaction_roundtrip_job(spark: SparkSession, tables_dir: str, n_files:
     out = job_dir(spark, "csv_compaction", tables_dir)
     csv_compaction_sink(readings(spark, tables_dir), f"{out}/csv", n_files)
     return read_readings(spark, f"{out}/csv", fmt="csv")
+
+
+# -- sensor behaviour -------------------------------------------------------------
+
+
+def sensor_uptime_job(spark, tables_dir):
+    return behaviour.sensor_uptime(readings(spark, tables_dir))
+
+
+def hourly_flow_profile_job(spark, tables_dir):
+    return behaviour.hourly_flow_profile(readings(spark, tables_dir))
+
+
+def state_transitions_job(spark, tables_dir):
+    return behaviour.state_transitions(readings(spark, tables_dir))
