@@ -54,15 +54,32 @@ def read_landing_folder(spark: SparkSession, folder: str, prefix: str = DEFAULT_
     )
 
 
+def spread_for_parsing(files: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound, so a batch of files read as fewer splits than the
+    cluster has cores (a table stored as one large row group, say) is dealt
+    round-robin over the cores first. Inputs that already come in enough
+    splits, and streams, are left as they are."""
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def parse_snapshot_bodies(files: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed document), ``root`` (root element name) and
     ``well_formed`` to rows carrying a ``body``."""
+    files = spread_for_parsing(files)
     body = F.col("body")
     doc = F.from_xml(body, SNAPSHOT_XML_SCHEMA, XML_OPTIONS)
     root = F.nullif(F.regexp_extract(body, _ROOT_TAG, 1), F.lit(""))
+    # The parse is produced by a generator (one row in, one row out): a
+    # filter on its result then stays above it, instead of being pushed down
+    # with a copy of the parse inlined for every reference.
+    parsed = files.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
     return (
-        files.withColumn("doc", doc)
-        .withColumn("root", root)
+        parsed.withColumn("root", root)
         .withColumn(
             "well_formed",
             F.col("doc._corrupt_record").isNull()
