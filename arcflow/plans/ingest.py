@@ -69,7 +69,11 @@ def build_readings_table(readings_df: DataFrame, out: str, year: int = DEFAULT_Y
     typed = qual.typed_readings(readings_df, year)
     typed.write.mode("overwrite").partitionBy("day").parquet(f"{out}/table")
     qual.unparsable_measures(readings_df).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.schema(typed.schema).parquet(f"{out}/table").select(*typed.columns)
+    stored = spark.read.schema(typed.schema).parquet(f"{out}/table")
+    # An empty day is stored as the null partition; days are never null, so
+    # a null read back is the empty day.
+    stored = stored.withColumn("day", F.coalesce(F.col("day"), F.lit("")))
+    return stored.select(*typed.columns)
 
 
 def readings_table_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
