@@ -78,13 +78,15 @@ def state_transitions(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     from one known state to another between consecutive collection times.
     A sensor's readings at one time (a snapshot saved twice) count once, with
     the highest state (and greatest name); unknown and invalid states are
-    skipped. A change counts under the sensor's name at the later time. The ordered
-    pass is partitioned by sensor id, so no task holds more than one
-    sensor's readings."""
+    skipped. A change counts under the sensor's name at the later time. The
+    ordered pass is partitioned by sensor id."""
     state = int32_value("state")
     rows = named(readings).select(
         "arc_id", "name", snapshot_timestamp("day", "minute", year).alias("ts"), state.alias("s")
     ).where(F.col("ts").isNotNull() & F.col("s").between(1, 3))
+    # Reduced to one row per sensor and time before the ordered pass (with a
+    # partial aggregate before the shuffle), so a sensor's window holds at
+    # most one row per collection time however often its files were copied.
     per_time = rows.groupBy("arc_id", "ts").agg(F.max("s").alias("s"), F.max("name").alias("name"))
     w = Window.partitionBy("arc_id").orderBy("ts")
     steps = per_time.withColumn("prev", F.lag("s").over(w)).where(
