@@ -51,7 +51,8 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
     """Settings the jobs are designed for: adaptive execution with partition
-    coalescing and skew handling, and a fixed session time zone."""
+    coalescing and skew handling, a fixed session time zone and a RocksDB
+    state store for the streaming aggregates."""
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -59,6 +60,10 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        # Running aggregates keep one state row per name (or day and name);
+        # RocksDB keeps large state off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

@@ -1,9 +1,11 @@
 """The sensor catalog in its GML document form.
 
 The document's root holds one ``pktd:ArcFeature`` per catalog entry with
-child elements ``id`` and ``name``. Spark's XML reader splits the document
-across tasks; each entry's position in the document is rebuilt from the split
-it came from and its order inside that split.
+child elements ``id`` and ``name``. Spark's XML reader streams each document
+record by record in one task (documents, such as one per district, are read
+in parallel). Each entry's position is rebuilt from the file and block it
+came from and its order inside that block, so the numbering stays right
+however the input is divided, and no single-task window is needed.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ _FEATURE_SCHEMA = T.StructType(
 
 
 def gml_catalog_scan(spark: SparkSession, path: str, row_tag: str = FEATURE_TAG) -> DataFrame:
-    """One row per ``ArcFeature``: ``pos`` (0-based document position),
+    """One row per ``ArcFeature``: ``pos`` (0-based document position; with
+    several documents, the position in their concatenation in path order),
     ``arc_id`` and ``name`` exactly as written. A missing ``name`` element gives
     null, an empty one ``''``; repeated entries all appear."""
     features = (
