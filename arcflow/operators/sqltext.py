@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL kept beside each operator.
+"""Building blocks for the SQL statements kept beside each operator.
 
 The SQL texts state, in plain DuckDB SQL over the stored tables, what an
 operator returns; the tests run them and compare. They are never used to

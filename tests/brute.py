@@ -1,5 +1,5 @@
 """Plain-Python statements of the file-based analyses, used by the tests as
-brute-force references: each landed body is parsed with the standard
+brute-force statements: each landed body is parsed with the standard
 library's XML parser."""
 
 from __future__ import annotations

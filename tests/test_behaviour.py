@@ -1,4 +1,4 @@
-"""Sensor behaviour analyses against reference SQL and a brute-force
+"""Sensor behaviour analyses against their SQL statements and a brute-force
 Python count of state changes."""
 
 from __future__ import annotations

@@ -53,13 +53,13 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_sql_statement(spark, sf_dir, name):
     job, sql = CASES[name]
     assert_matches_sql(job(spark, sf_dir), sf_dir, sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
 
