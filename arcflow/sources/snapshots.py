@@ -27,6 +27,9 @@ XML_OPTIONS = {
 # processing instructions, comments and a document type declaration.
 _ROOT_TAG = r"^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([^\s/>!?]+)"
 
+# White space, comments and processing instructions up to the end of a body.
+_MISC_TAIL = r"\s*(?:<!--(?s:.*?)-->\s*|<\?(?s:.*?)\?>\s*)*$"
+
 
 def snapshot_files(feed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Files named ``<prefix>...xml``, compared case-sensitively. Partial
@@ -78,13 +81,16 @@ def parse_snapshot_bodies(files: DataFrame) -> DataFrame:
     # filter on its result then stays above it, instead of being pushed down
     # with a copy of the parse inlined for every reference.
     parsed = files.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
+    # The parser stops at the end of the root element, so what follows it is
+    # checked here: only white space, comments and processing instructions.
+    closed_root = F.concat(F.lit(r"</\Q"), F.col("root"), F.lit(r"\E\s*>" + _MISC_TAIL))
+    self_closed = F.concat(F.lit(r"<\Q"), F.col("root"), F.lit(r"\E(?:\s[^>]*)?/>" + _MISC_TAIL))
+    tail_ok = F.regexp_like(body, closed_root) | F.regexp_like(body, self_closed)
     return (
         parsed.withColumn("root", root)
         .withColumn(
             "well_formed",
-            F.col("doc._corrupt_record").isNull()
-            & F.col("root").isNotNull()
-            & F.rtrim(F.regexp_replace(body, r"\s+$", "")).endswith(">"),
+            F.col("doc._corrupt_record").isNull() & F.col("root").isNotNull() & tail_ok,
         )
     )
 

@@ -113,6 +113,9 @@ def test_strays_and_truncation_are_handled(spark):
         ("trafic-z9-01-02-03-08.xml", "   \n"),
         ("trafic-z9-01-02-03-09.xml", '<donnees><TableDonneesArcs><ARC Ident="5"/></TableDonneesArcs></donnees><x'),
         ("trafic-z9-01-02-03-10.xml.part", "<donnees>"),
+        ("trafic-z9-01-02-03-12.xml", '<donnees><TableDonneesArcs><ARC Ident="6"/></TableDonneesArcs></donnees><junk/>'),
+        ("trafic-z9-01-02-03-13.xml", '<donnees><TableDonneesArcs><ARC Ident="8"/></TableDonneesArcs></donnees >\n<!-- end -->\n'),
+        ("trafic-z9-01-02-03-14.xml", '<?xml version="1.0"?><donnees/>'),
         ("trafic-z9-01-02-03-11.xml", '<donnees><TableDonneesArcs><ARC Ident="1"/></TableDonneesArcs>'
          '<TableDonneesArcs><ARC Ident="2"/><ARC Ident="3"/></TableDonneesArcs></donnees>'),
     ]
@@ -121,10 +124,11 @@ def test_strays_and_truncation_are_handled(spark):
     )
     scan = {(r.file_name[-7:], r.pos, r.ident, r.etat, r.debit) for r in files.xml_snapshot_scan(feed).collect()}
     assert scan == {("-04.xml", 0, "1", None, " 7"), ("-04.xml", 1, "042", None, None),
-                    ("-11.xml", 0, "1", None, None), ("-11.xml", 0, "2", None, None), ("-11.xml", 1, "3", None, None)}
+                    ("-11.xml", 0, "1", None, None), ("-11.xml", 0, "2", None, None), ("-11.xml", 1, "3", None, None),
+                    ("-13.xml", 0, "8", None, None)}
     bad = {r.file_name[-7:]: r.reason for r in files.bad_snapshot_report(feed).collect()}
     assert bad == {"-05.xml": "malformed", "-06.xml": "no_snapshot", "-07.xml": "no_snapshot",
-                   "-08.xml": "empty", "-09.xml": "malformed"}
+                   "-08.xml": "empty", "-09.xml": "malformed", "-12.xml": "malformed", "-14.xml": "no_snapshot"}
     cat = spark.createDataFrame([(0, "1", "A"), (1, "42", "B")], "pos long, arc_id string, name string")
     unknown = {(r.pos, r.arc_id) for r in unknown_arc_ids(files.xml_snapshot_scan(feed), cat).collect()}
-    assert unknown == {(1, "042"), (0, "2"), (1, "3")}
+    assert unknown == {(1, "042"), (0, "2"), (1, "3"), (0, "8")}
