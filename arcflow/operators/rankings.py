@@ -171,7 +171,12 @@ def slowest_at_instant(
     reading in ``(at - tolerance, at]`` (largest state, then flow, wins a tie
     of times), then per name the summed flow or the mean known state."""
     ts = snapshot_timestamp("day", "minute", year)
-    window = with_measures(readings).withColumn("_ts", ts).where(
+    # The day texts the time window touches: a plain IN filter on ``day``
+    # that reaches the scan (row-group statistics, or partitions of a table
+    # stored by day) before any time is computed.
+    first = (at - tolerance).date()
+    days = sorted({(first + timedelta(days=i)).strftime("%m-%d") for i in range((at.date() - first).days + 1)})
+    window = with_measures(readings.where(F.col("day").isin(days))).withColumn("_ts", ts).where(
         (F.col("_ts") > F.lit(at - tolerance)) & (F.col("_ts") <= F.lit(at))
     )
     latest = window.groupBy("arc_id").agg(
