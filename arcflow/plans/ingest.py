@@ -19,8 +19,8 @@ from arcflow.operators import quality as qual
 from arcflow.operators.catalog import unknown_arc_ids
 from arcflow.operators.files import arcs_to_readings
 from arcflow.operators.joins import bounded_broadcast, catalog_names
-from arcflow.plans.jobs import _store, catalog, feed, job_dir, readings
-from arcflow.session import checkpoint_dir
+from arcflow.plans.jobs import _store, catalog, feed, job_dir, job_home, readings
+from arcflow.session import checkpoint_dir, mark_done
 from arcflow.schema import DEFAULT_PREFIX, DEFAULT_YEAR, READING_COLUMNS
 from arcflow.sinks import csv_compaction_sink
 from arcflow.sources import read_readings, scan_snapshots, snapshot_files
@@ -54,11 +54,13 @@ def convert_landed_files(
     }
 
 
-def snapshot_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_conversion_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Landed snapshot files and the catalog to twelve-field readings; broken
     files and unknown ids are reported beside the CSV output."""
-    out = job_dir(spark, "snapshot_conversion", tables_dir)
-    return convert_landed_files(feed(spark, tables_dir), catalog(spark, tables_dir), out)["readings"]
+    out = job_dir(spark, "snapshot_conversion", tables_dir, out)
+    result = convert_landed_files(feed(spark, tables_dir), catalog(spark, tables_dir), out)["readings"]
+    mark_done(spark, out)
+    return result
 
 
 def build_readings_table(readings_df: DataFrame, out: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -67,8 +69,8 @@ def build_readings_table(readings_df: DataFrame, out: str, year: int = DEFAULT_Y
     number, with their original text, under ``out/quarantine``."""
     spark = readings_df.sparkSession
     typed = qual.typed_readings(readings_df, year)
-    typed.write.mode("overwrite").partitionBy("day").parquet(f"{out}/table")
-    qual.unparsable_measures(readings_df).write.mode("overwrite").parquet(f"{out}/quarantine")
+    typed.write.partitionBy("day").parquet(f"{out}/table")
+    qual.unparsable_measures(readings_df).write.parquet(f"{out}/quarantine")
     stored = spark.read.schema(typed.schema).parquet(f"{out}/table")
     # An empty day is stored as the null partition; days are never null, so
     # a null read back is the empty day.
@@ -76,9 +78,11 @@ def build_readings_table(readings_df: DataFrame, out: str, year: int = DEFAULT_Y
     return stored.select(*typed.columns)
 
 
-def readings_table_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "readings_table", tables_dir)
-    return build_readings_table(readings(spark, tables_dir), out, DEFAULT_YEAR)
+def readings_table_build_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    out = job_dir(spark, "readings_table", tables_dir, out)
+    result = build_readings_table(readings(spark, tables_dir), out, DEFAULT_YEAR)
+    mark_done(spark, out)
+    return result
 
 
 # -- re-runnable incremental append -------------------------------------------------
@@ -141,7 +145,7 @@ def append_new_snapshots(
     run_id = uuid.uuid4().hex
     arcs = scan_snapshots(pending).where(F.col("pos").isNotNull())
     rows = arcs_to_readings(arcs, catalog_names(catalog_df))
-    rows.write.mode("overwrite").parquet(posixpath.join(target, "data", f"run_id={run_id}"))
+    rows.write.parquet(posixpath.join(target, "data", f"run_id={run_id}"))
     ledger_rows = names.select("file_name", F.lit(run_id).alias("run_id"))
     ledger_rows.coalesce(1).write.mode("append").parquet(posixpath.join(target, "_ledger"))
     return read_appended(spark, target)
@@ -150,5 +154,5 @@ def append_new_snapshots(
 def incremental_snapshot_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the incremental append over the landed files into this input
     folder's target table; any number of runs leaves one copy per file."""
-    target = job_dir(spark, "incremental_append", tables_dir)
+    target = job_home(spark, "incremental_append", tables_dir)
     return append_new_snapshots(feed(spark, tables_dir), catalog(spark, tables_dir), target)

@@ -2,15 +2,19 @@
 
 Each job takes a Spark session and the folder that holds the tables
 (``<folder>/<table>.parquet``), runs one analysis and returns its result as a
-DataFrame. Jobs that produce files write them under the session's output
-folder (see :mod:`arcflow.session`), one sub-folder per job and input folder,
-replacing what an earlier run left there; their returned DataFrame reads the
-written result back, so the analysis runs once.
+DataFrame. Jobs that produce files write them into a new run folder,
+``<output root>/<job>/<input digest>/run=<id>`` (see :mod:`arcflow.session`),
+and mark it done at the end: the newest done run is the job's current output
+and replaces earlier runs for every reader (:func:`current_output`), while
+nothing an earlier run wrote is removed. ``out`` names the run folder
+explicitly. The returned DataFrame reads the written result back, so the
+analysis runs once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import posixpath
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +30,7 @@ from arcflow.operators import quality as qual
 from arcflow.operators import rankings as rank
 from arcflow.operators.indexing import number_sorted
 from arcflow.schema import DEFAULT_PREFIX, DEFAULT_YEAR
-from arcflow.session import output_path, table_path
+from arcflow.session import latest_run, mark_done, new_run_id, output_path, table_path
 from arcflow.sinks import csv_compaction_sink, daily_result_scan, tsv_result_sink, write_single_text_file
 from arcflow.sources import read_catalog, read_feed_files, read_pairs, read_readings
 
@@ -47,16 +51,27 @@ def pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_pairs(spark, table_path(tables_dir, "direction_pairs"))
 
 
-def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Output folder of one job for one input folder."""
+def job_home(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Folder holding the runs of one job for one input folder."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return output_path(spark, job, digest)
 
 
+def job_dir(spark: SparkSession, job: str, tables_dir: str, out: str | None = None) -> str:
+    """The run folder for one run of a job: ``out`` if given, else a new
+    ``run=<id>`` folder under :func:`job_home`."""
+    return out or posixpath.join(job_home(spark, job, tables_dir), f"run={new_run_id()}")
+
+
+def current_output(spark: SparkSession, job: str, tables_dir: str) -> str | None:
+    """The newest completed run folder of a job for an input folder."""
+    return latest_run(spark, job_home(spark, job, tables_dir))
+
+
 def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet at ``path`` (replacing it) and returns the
+    """Writes ``df`` as Parquet at ``path`` (a new folder) and returns the
     stored table, which cuts the lineage for later steps."""
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -67,12 +82,13 @@ def _store(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
 # -- the core analyses, with the result files they print ------------------------
 
 
-def total_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def total_flow_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Total flow per name; also writes ``name<TAB>total`` lines in byte
     order of the name."""
-    out = job_dir(spark, "total_flow", tables_dir)
+    out = job_dir(spark, "total_flow", tables_dir, out)
     result = _store(agg.total_flow(readings(spark, tables_dir)), f"{out}/table")
     tsv_result_sink(result, "name", "total_flow", f"{out}/tsv")
+    mark_done(spark, out)
     return result
 
 
@@ -81,41 +97,44 @@ def daily_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.daily_flow(readings(spark, tables_dir))
 
 
-def avg_daily_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_daily_flow_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Mean daily flow per name in two stages: the daily totals are stored
     as ``day|name<TAB>total`` lines, read back, averaged per name and written
     as ``name<TAB>mean`` lines into a separate output."""
-    out = job_dir(spark, "avg_daily_flow", tables_dir)
+    out = job_dir(spark, "avg_daily_flow", tables_dir, out)
     daily = agg.daily_flow(readings(spark, tables_dir))
     tsv_result_sink(daily, day_name_key("day", "name"), "daily_flow", f"{out}/daily")
     means = _store(agg.mean_of_daily(daily_result_scan(spark, f"{out}/daily")), f"{out}/table")
     tsv_result_sink(means, "name", "avg_daily_flow", f"{out}/final")
+    mark_done(spark, out)
     return means
 
 
-def state_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_counts_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """State counts per name with their summary; also writes
     ``name<TAB>summary`` lines."""
-    out = job_dir(spark, "state_counts", tables_dir)
+    out = job_dir(spark, "state_counts", tables_dir, out)
     result = _store(agg.state_counts(readings(spark, tables_dir)), f"{out}/table")
     tsv_result_sink(result, "name", "summary", f"{out}/tsv")
+    mark_done(spark, out)
     return result
 
 
-def mean_state_by_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mean_state_by_minute_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Mean known state per minute of the day; also writes
     ``minute<TAB>mean`` lines with ``NaN`` where no state is known."""
-    out = job_dir(spark, "mean_state_by_minute", tables_dir)
+    out = job_dir(spark, "mean_state_by_minute", tables_dir, out)
     result = _store(agg.mean_state_by_minute(readings(spark, tables_dir)), f"{out}/table")
     shown = F.coalesce(F.col("mean_state").cast("string"), F.lit("NaN"))
     tsv_result_sink(result, "minute", shown, f"{out}/tsv")
+    mark_done(spark, out)
     return result
 
 
-def total_flow_tsv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def total_flow_tsv_lines_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(line_no, line)``: the exact lines of the total-flow result file,
     numbered in byte order of the name; also writes them as one text file."""
-    out = job_dir(spark, "total_flow_tsv_lines", tables_dir)
+    out = job_dir(spark, "total_flow_tsv_lines", tables_dir, out)
     totals = agg.total_flow(readings(spark, tables_dir))
     lines = totals.select(
         "name", F.concat(F.col("name"), F.lit("\t"), F.col("total_flow").cast("string")).alias("line")
@@ -123,6 +142,7 @@ def total_flow_tsv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered = number_sorted(lines, [F.col("name")], "line_no", start=1)
     result = _store(numbered.select(F.col("line_no").cast("int").alias("line_no"), "line"), f"{out}/table")
     write_single_text_file(result.withColumnRenamed("line", "value"), "line_no", f"{out}/text")
+    mark_done(spark, out)
     return result
 
 
@@ -193,11 +213,13 @@ def required_fields_filter_job(spark, tables_dir):
     return qual.required_fields_filter(readings(spark, tables_dir))
 
 
-def invalid_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def invalid_readings_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Unusable readings with their first reason, written to a quarantine
     table."""
-    out = job_dir(spark, "invalid_readings", tables_dir)
-    return _store(qual.invalid_readings(readings(spark, tables_dir)), f"{out}/quarantine")
+    out = job_dir(spark, "invalid_readings", tables_dir, out)
+    result = _store(qual.invalid_readings(readings(spark, tables_dir)), f"{out}/quarantine")
+    mark_done(spark, out)
+    return result
 
 
 def approx_distinct_arcs_per_name_job(spark, tables_dir):
@@ -312,11 +334,14 @@ def snapshot_union_job(spark, tables_dir):
     return fil.snapshot_union(readings(spark, tables_dir), converted)
 
 
-def csv_compaction_roundtrip_job(spark: SparkSession, tables_dir: str, n_files: int = 4) -> DataFrame:
+def csv_compaction_roundtrip_job(
+    spark: SparkSession, tables_dir: str, n_files: int = 4, out: str | None = None
+) -> DataFrame:
     """Compacts the readings into ``n_files`` headerless CSV files and reads
     them back by position."""
-    out = job_dir(spark, "csv_compaction", tables_dir)
+    out = job_dir(spark, "csv_compaction", tables_dir, out)
     csv_compaction_sink(readings(spark, tables_dir), f"{out}/csv", n_files)
+    mark_done(spark, out)
     return read_readings(spark, f"{out}/csv", fmt="csv")
 
 

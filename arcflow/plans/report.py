@@ -17,6 +17,7 @@ from arcflow.functions import decimal_comma_display, state_summary
 from arcflow.operators import aggregates as agg
 from arcflow.operators import rankings as rank
 from arcflow.plans.jobs import _store, job_dir, readings
+from arcflow.session import mark_done
 
 REPORT_COLUMNS = ["section", "rank", "label", "value", "display"]
 
@@ -105,13 +106,14 @@ def traffic_report(readings_df: DataFrame, k: int = 10) -> DataFrame:
     return out
 
 
-def traffic_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def traffic_report_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Builds the report, stores it and writes it as tab-separated text."""
-    out = job_dir(spark, "traffic_report", tables_dir)
+    out = job_dir(spark, "traffic_report", tables_dir, out)
     report = _store(traffic_report(readings(spark, tables_dir)), f"{out}/table")
     lines = report.select(
         F.concat_ws("\t", "section", F.col("rank").cast("string"), "label", F.coalesce("display", F.lit(""))).alias("value"),
         "section", "rank",
     )
-    lines.orderBy("section", "rank").select("value").coalesce(1).write.mode("overwrite").text(f"{out}/text")
+    lines.orderBy("section", "rank").select("value").coalesce(1).write.text(f"{out}/text")
+    mark_done(spark, out)
     return report

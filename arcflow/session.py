@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,38 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(output_root(spark), *parts)
 
 
+def new_run_id() -> str:
+    """A run id that sorts by start time: ``20310320T101500123456-1a2b3c4d``."""
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, folder: str) -> str | None:
+    """The newest ``run=<id>`` sub-folder of ``folder`` whose writes all
+    completed (its ``_DONE`` marker exists), or None."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    done = [
+        st.getPath().toString()
+        for st in fs.listStatus(base)
+        if st.isDirectory()
+        and st.getPath().getName().startswith("run=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_DONE"))
+    ]
+    return max(done) if done else None
+
+
+def mark_done(spark: SparkSession, run_dir: str) -> None:
+    """Writes the empty ``_DONE`` marker of a run folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(run_dir, "_DONE")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(path, False).close()
+
+
 def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
     """Settings the jobs are designed for: adaptive execution with partition
     coalescing and skew handling, a fixed session time zone and a RocksDB

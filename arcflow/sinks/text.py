@@ -4,6 +4,10 @@ Result files hold one ``key<TAB>value`` line per group in ascending byte
 order of the key. They are written from a range-partitioned sort, so part
 files taken in name order give the lines in key order, and no single task
 receives every line.
+
+Writers refuse to write into an existing folder unless the caller asks for
+another save mode: jobs write each run into a new folder, so nothing an
+earlier run left is ever removed.
 """
 
 from __future__ import annotations
@@ -20,18 +24,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def tsv_result_sink(df: DataFrame, key, value, path: str) -> None:
-    """Writes ``key<TAB>value`` lines in ascending byte order of the key,
-    replacing earlier output at ``path``."""
+def tsv_result_sink(df: DataFrame, key, value, path: str, mode: str = "errorifexists") -> None:
+    """Writes ``key<TAB>value`` lines in ascending byte order of the key at
+    ``path``."""
     k, v = _col(key), _col(value)
     lines = df.select(k.alias("_k"), F.concat(k, F.lit("\t"), v.cast("string")).alias("value"))
-    lines.orderBy("_k").select("value").write.mode("overwrite").text(path)
+    lines.orderBy("_k").select("value").write.mode(mode).text(path)
 
 
-def write_single_text_file(lines: DataFrame, order_col: str, path: str) -> None:
+def write_single_text_file(lines: DataFrame, order_col: str, path: str, mode: str = "errorifexists") -> None:
     """Writes the ``value`` column of ``lines`` in ``order_col`` order as one
     text file. Use only for result-sized data."""
-    lines.orderBy(order_col).select("value").coalesce(1).write.mode("overwrite").text(path)
+    lines.orderBy(order_col).select("value").coalesce(1).write.mode(mode).text(path)
 
 
 def daily_result_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -45,12 +49,13 @@ def daily_result_scan(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(day.alias("day"), name.alias("name"), total.cast("bigint").alias("daily_flow"))
 
 
-def csv_compaction_sink(readings: DataFrame, path: str, n_files: int = 4) -> None:
-    """Compacts readings into ``n_files`` headerless twelve-field CSV files,
-    replacing earlier output. Values survive a read with
+def csv_compaction_sink(readings: DataFrame, path: str, n_files: int = 4, mode: str = "errorifexists") -> None:
+    """Compacts readings into ``n_files`` headerless twelve-field CSV files at
+    ``path`` (choose ``n_files`` for files of a few hundred MB at large
+    sizes). Values survive a read with
     :func:`arcflow.sources.read_readings` unchanged: commas, quotes, bars,
     outer spaces, non-ASCII text, null and ``''``."""
-    writer = readings.repartition(n_files).write.mode("overwrite")
+    writer = readings.repartition(n_files).write.mode(mode)
     for k, v in CSV_OPTIONS.items():
         if k not in ("multiLine",):
             writer = writer.option(k, v)

@@ -3,6 +3,7 @@ the readings table, running aggregates kept in checkpointed state, and
 running reports of broken files and unknown ids."""
 
 from arcflow.streaming.ingest import (
+    IngestQueries,
     feed_stream,
     read_running_result,
     read_stream_readings,
@@ -14,6 +15,7 @@ from arcflow.streaming.ingest import (
 )
 
 __all__ = [
+    "IngestQueries",
     "feed_stream",
     "read_running_result",
     "read_stream_readings",

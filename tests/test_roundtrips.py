@@ -18,10 +18,6 @@ from arcflow.functions import day_name_key
 from tests import brute
 
 
-def local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
     from tests.conftest import data_root
@@ -51,8 +47,8 @@ def test_csv_keeps_awkward_values(spark):
 
 
 def test_total_flow_file_is_in_byte_order(spark, folder):
-    result = jobs.total_flow_job(spark, folder)
-    out = local(jobs.job_dir(spark, "total_flow", folder))
+    out = os.path.join(tempfile.mkdtemp(prefix="total-"), "run")
+    result = jobs.total_flow_job(spark, folder, out=out)
     lines = []
     for part in sorted(glob.glob(f"{out}/tsv/part-*")):
         with open(part, encoding="utf-8") as fh:
@@ -60,10 +56,11 @@ def test_total_flow_file_is_in_byte_order(spark, folder):
     keys = [line.rsplit("\t", 1)[0].encode("utf-8") for line in lines]
     assert keys == sorted(keys)
     assert len(lines) == result.count()
-    tsv = jobs.total_flow_tsv_lines_job(spark, folder).orderBy("line_no").collect()
+    out_lines = os.path.join(tempfile.mkdtemp(prefix="lines-"), "run")
+    tsv = jobs.total_flow_tsv_lines_job(spark, folder, out=out_lines).orderBy("line_no").collect()
     assert [r.line_no for r in tsv] == list(range(1, len(tsv) + 1))
     assert [r.line for r in tsv] == lines
-    with open(glob.glob(f"{local(jobs.job_dir(spark, 'total_flow_tsv_lines', folder))}/text/part-*")[0], encoding="utf-8") as fh:
+    with open(glob.glob(f"{out_lines}/text/part-*")[0], encoding="utf-8") as fh:
         assert fh.read().splitlines() == lines
 
 
@@ -76,18 +73,18 @@ def test_daily_totals_read_back_exactly(spark, folder):
 
 
 def test_mean_state_file_writes_nan(spark, odd_dir):
-    result = jobs.mean_state_by_minute_job(spark, odd_dir)
-    out = local(jobs.job_dir(spark, "mean_state_by_minute", odd_dir))
+    out = os.path.join(tempfile.mkdtemp(prefix="minute-"), "run")
+    result = jobs.mean_state_by_minute_job(spark, odd_dir, out=out)
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{out}/tsv/part-*")))
     n_null = result.where("mean_state IS NULL").count()
     assert text.count("\tNaN\n") == n_null
 
 
 def test_readings_table_build(spark, folder):
-    typed = ingest.readings_table_build_job(spark, folder)
+    out = os.path.join(tempfile.mkdtemp(prefix="typed-"), "run")
+    typed = ingest.readings_table_build_job(spark, folder, out=out)
     rows = brute.table(folder, "arc_readings")
     assert typed.count() == len(rows)
-    out = local(jobs.job_dir(spark, "readings_table", folder))
     days = {os.path.basename(p) for p in glob.glob(f"{out}/table/day=*")}
     assert days == {f"day={r['day']}" for r in rows}
     bad = [r for r in rows if (r["state"] is not None and brute.int32(r["state"]) is None)
@@ -125,3 +122,16 @@ def test_incremental_append_runs_once_per_file(spark, folder):
     assert collections.Counter(tuple(r) for r in full.collect()) == want
     again = append_new_snapshots(feed, cat, target)
     assert again.count() == sum(want.values())
+
+
+def test_runs_are_kept_and_the_newest_is_current(spark, odd_dir):
+    from arcflow.session import latest_run
+
+    first = jobs.total_flow_job(spark, odd_dir)
+    home = jobs.job_home(spark, "total_flow", odd_dir)
+    run_a = latest_run(spark, home)
+    jobs.total_flow_job(spark, odd_dir)
+    run_b = jobs.current_output(spark, "total_flow", odd_dir)
+    assert run_a is not None and run_b is not None and run_b > run_a
+    assert sorted(spark.read.parquet(f"{run_a}/table").collect()) == sorted(first.collect())
+    assert sorted(spark.read.parquet(f"{run_b}/table").collect()) == sorted(first.collect())
