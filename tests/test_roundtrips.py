@@ -135,3 +135,31 @@ def test_runs_are_kept_and_the_newest_is_current(spark, odd_dir):
     assert run_a is not None and run_b is not None and run_b > run_a
     assert sorted(spark.read.parquet(f"{run_a}/table").collect()) == sorted(first.collect())
     assert sorted(spark.read.parquet(f"{run_b}/table").collect()) == sorted(first.collect())
+
+
+def _decimal(text):
+    import re
+
+    if text is None or not re.fullmatch(r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*", text):
+        return None
+    return float(text)
+
+
+def test_typed_values_match_python(spark, folder):
+    from datetime import datetime
+
+    out = os.path.join(tempfile.mkdtemp(prefix="typed-values-"), "run")
+    got = collections.Counter(tuple(r) for r in ingest.readings_table_build_job(spark, folder, out=out).collect())
+    want = collections.Counter()
+    for r in brute.table(folder, "arc_readings"):
+        try:
+            ts = datetime.strptime(f"2031-{r['day']} {r['minute']}", "%Y-%m-%d %H-%M")
+            ok = len(r["day"]) == 5 and len(r["minute"]) == 5
+        except (TypeError, ValueError):
+            ts, ok = None, False
+        want[(
+            r["arc_id"], r["name"], brute.int32(r["state"]), r["op_state"], r["op_state_updated"],
+            brute.int32(r["flow"]), _decimal(r["rate"]), _decimal(r["flow_smoothed"]),
+            _decimal(r["rate_smoothed"]), _decimal(r["speed"]), r["day"], r["minute"], ts if ok else None,
+        )] += 1
+    assert got == want
