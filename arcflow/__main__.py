@@ -1,6 +1,6 @@
 """Command line: run one job over a table folder.
 
-    spark-submit --py-files arcflow.zip -m arcflow total_flow hdfs:///traffic/week-10
+    spark-submit --py-files arcflow.zip arcflow/__main__.py total_flow hdfs:///traffic/week-10
     python -m arcflow top_total_flow /data/week-10 --show 20
 
 The session comes from the submitting environment; the package's recommended
