@@ -77,21 +77,28 @@ def state_transitions(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     """``(name, from_state, to_state, n)``: per name, how often a sensor went
     from one known state to another between consecutive collection times.
     A sensor's readings at one time (a snapshot saved twice) count once, with
-    the highest state (and greatest name); unknown and invalid states are
-    skipped. A change counts under the sensor's name at the later time. The
-    ordered pass is partitioned by sensor id."""
+    the highest state; unknown and invalid states are skipped. A sensor's
+    changes count under its name (the greatest, should its rows disagree).
+
+    The ordered pass is partitioned by sensor id and runs on one row per
+    sensor and time, reduced by a partial aggregate before the shuffle. Names
+    join in only after the changes are counted per sensor, so the large
+    aggregates carry numbers, not texts."""
     state = int32_value("state")
     rows = named(readings).select(
-        "arc_id", "name", snapshot_timestamp("day", "minute", year).alias("ts"), state.alias("s")
+        "arc_id", snapshot_timestamp("day", "minute", year).alias("ts"), state.alias("s")
     ).where(F.col("ts").isNotNull() & F.col("s").between(1, 3))
-    # Reduced to one row per sensor and time before the ordered pass (with a
-    # partial aggregate before the shuffle), so a sensor's window holds at
-    # most one row per collection time however often its files were copied.
-    per_time = rows.groupBy("arc_id", "ts").agg(F.max("s").alias("s"), F.max("name").alias("name"))
+    per_time = rows.groupBy("arc_id", "ts").agg(F.max("s").alias("s"))
     w = Window.partitionBy("arc_id").orderBy("ts")
     steps = per_time.withColumn("prev", F.lag("s").over(w)).where(
         F.col("prev").isNotNull() & (F.col("prev") != F.col("s"))
     )
-    return steps.groupBy("name", F.col("prev").alias("from_state"), F.col("s").alias("to_state")).agg(
+    per_arc = steps.groupBy("arc_id", F.col("prev").alias("from_state"), F.col("s").alias("to_state")).agg(
         F.count(F.lit(1)).alias("n")
     )
+    arc_names = (
+        named(readings).select("arc_id", "name").distinct().groupBy("arc_id").agg(F.max("name").alias("name"))
+    )
+    return per_arc.join(arc_names, "arc_id").groupBy("name", "from_state", "to_state").agg(
+        F.sum("n").alias("n")
+    )

@@ -39,17 +39,19 @@ def _ts(day, minute):
 def test_state_transitions(spark, folder):
     got = {(r.name, r.from_state, r.to_state): r.n for r in jobs.state_transitions_job(spark, folder).collect()}
     per = collections.defaultdict(dict)
+    names = collections.defaultdict(str)
     for r in brute.table(folder, "arc_readings"):
+        if r["name"]:
+            names[r["arc_id"]] = max(names[r["arc_id"]], r["name"])
         s = brute.int32(r["state"])
         ts = _ts(r["day"], r["minute"]) if r["day"] and r["minute"] and len(r["day"]) == 5 and len(r["minute"]) == 5 else None
         if not r["name"] or ts is None or s is None or not 1 <= s <= 3:
             continue
-        old_s, old_name = per[r["arc_id"]].get(ts, (0, ""))
-        per[r["arc_id"]][ts] = (max(old_s, s), max(old_name, r["name"]))
+        per[r["arc_id"]][ts] = max(per[r["arc_id"]].get(ts, 0), s)
     want = collections.Counter()
     for arc, states in per.items():
         seq = [states[t] for t in sorted(states)]
-        for (a, _), (b, name) in zip(seq, seq[1:]):
+        for a, b in zip(seq, seq[1:]):
             if a != b:
-                want[(name, a, b)] += 1
+                want[(names[arc], a, b)] += 1
     assert got == dict(want)
