@@ -132,7 +132,8 @@ def append_new_snapshots(
     their rows into a folder of its own, ``data/run_id=<id>``, and (3) only
     then records the files in the ledger, a single small Parquet file. A run
     stopped before (3) leaves rows that no reader sees and files that the
-    next run takes in again; a repeated run finds nothing new."""
+    next run takes in again; a repeated run finds nothing new. A run whose
+    data write fails removes its own run folder before it stops."""
     spark = files.sparkSession
     checkpoint_dir(spark)
     taken = _ledger(spark, target).select("file_name")
@@ -145,12 +146,27 @@ def append_new_snapshots(
     run_id = uuid.uuid4().hex
     arcs = scan_snapshots(pending).where(F.col("pos").isNotNull())
     rows = arcs_to_readings(arcs, catalog_names(catalog_df))
-    rows.write.parquet(posixpath.join(target, "data", f"run_id={run_id}"))
+    run_data = posixpath.join(target, "data", f"run_id={run_id}")
+    try:
+        rows.write.parquet(run_data)
+    except BaseException:
+        # This run's own folder: remove what it wrote before failing.
+        _remove_own(spark, run_data)
+        raise
     ledger_rows = names.select("file_name", F.lit(run_id).alias("run_id"))
     ledger_rows.coalesce(1).write.mode("append").parquet(posixpath.join(target, "_ledger"))
     return read_appended(spark, target)
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this run created (never one it was given)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def incremental_snapshot_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the incremental append over the landed files into this input
     folder's target table; any number of runs leaves one copy per file."""

@@ -163,3 +163,18 @@ def test_typed_values_match_python(spark, folder):
             _decimal(r["rate_smoothed"]), _decimal(r["speed"]), r["day"], r["minute"], ts if ok else None,
         )] += 1
     assert got == want
+
+
+def test_failed_append_leaves_nothing_behind(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from arcflow.plans.ingest import append_new_snapshots, read_appended
+
+    target = tempfile.mkdtemp(prefix="append-fail-")
+    feed, cat = jobs.feed(spark, sf_dir), jobs.catalog(spark, sf_dir)
+    broken = cat.withColumn("name", F.raise_error(F.lit("catalog unavailable")))
+    with pytest.raises(Exception):
+        append_new_snapshots(feed, broken, target)
+    assert glob.glob(f"{target}/data/run_id=*") == []
+    assert read_appended(spark, target).count() == 0
+    assert append_new_snapshots(feed, cat, target).count() == len(brute.converted(sf_dir))
