@@ -132,3 +132,15 @@ def test_strays_and_truncation_are_handled(spark):
     cat = spark.createDataFrame([(0, "1", "A"), (1, "42", "B")], "pos long, arc_id string, name string")
     unknown = {(r.pos, r.arc_id) for r in unknown_arc_ids(files.xml_snapshot_scan(feed), cat).collect()}
     assert unknown == {(1, "042"), (0, "2"), (1, "3"), (0, "8")}
+
+
+def test_conversion_side_reports(spark, folder):
+    import os
+    import tempfile
+
+    out = os.path.join(tempfile.mkdtemp(prefix="convert-"), "run")
+    tables = ingest.convert_landed_files(jobs.feed(spark, folder), jobs.catalog(spark, folder), out)
+    bad = {tuple(r) for r in tables["bad_files"].collect()}
+    assert bad == {tuple(r) for r in jobs.bad_snapshot_report_job(spark, folder).collect()}
+    unknown = collections.Counter(tuple(r) for r in tables["unknown_ids"].collect())
+    assert unknown == collections.Counter(tuple(r) for r in jobs.unknown_arc_ids_job(spark, folder).collect())
