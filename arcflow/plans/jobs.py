@@ -153,63 +153,63 @@ def state_summary_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- more per-name and data-set analyses ------------------------------------------
 
 
-def inactive_sensors_job(spark, tables_dir):
+def inactive_sensors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.inactive_sensors(readings(spark, tables_dir))
 
 
-def state_totals_job(spark, tables_dir):
+def state_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.state_totals(readings(spark, tables_dir))
 
 
-def shared_names_job(spark, tables_dir):
+def shared_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.shared_names(readings(spark, tables_dir))
 
 
-def mean_state_by_name_job(spark, tables_dir):
+def mean_state_by_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.mean_state_by_name(readings(spark, tables_dir))
 
 
-def dataset_coverage_job(spark, tables_dir):
+def dataset_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cov.dataset_coverage(readings(spark, tables_dir))
 
 
-def daily_coverage_job(spark, tables_dir):
+def daily_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cov.daily_coverage(readings(spark, tables_dir))
 
 
-def collection_gaps_job(spark, tables_dir):
+def collection_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cov.collection_gaps(readings(spark, tables_dir))
 
 
-def flow_consistency_job(spark, tables_dir):
+def flow_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.flow_consistency(readings(spark, tables_dir))
 
 
-def direction_balance_job(spark, tables_dir):
+def direction_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.direction_balance(readings(spark, tables_dir))
 
 
-def direction_balance_listed_job(spark, tables_dir):
+def direction_balance_listed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.direction_balance_listed(readings(spark, tables_dir), pairs(spark, tables_dir))
 
 
-def busiest_state_profile_job(spark, tables_dir):
+def busiest_state_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.busiest_state_profile(readings(spark, tables_dir))
 
 
-def deduplicated_readings_job(spark, tables_dir):
+def deduplicated_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.deduplicated_readings(readings(spark, tables_dir))
 
 
-def repeated_snapshot_rows_job(spark, tables_dir):
+def repeated_snapshot_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.repeated_snapshot_rows(readings(spark, tables_dir))
 
 
-def typed_measures_job(spark, tables_dir):
+def typed_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.typed_measures(readings(spark, tables_dir))
 
 
-def required_fields_filter_job(spark, tables_dir):
+def required_fields_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.required_fields_filter(readings(spark, tables_dir))
 
 
@@ -222,34 +222,34 @@ def invalid_readings_job(spark: SparkSession, tables_dir: str, out: str | None =
     return result
 
 
-def approx_distinct_arcs_per_name_job(spark, tables_dir):
+def approx_distinct_arcs_per_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.approx_distinct_arcs_per_name(readings(spark, tables_dir))
 
 
-def approx_flow_percentiles_by_name_job(spark, tables_dir):
+def approx_flow_percentiles_by_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.approx_flow_percentiles_by_name(readings(spark, tables_dir))
 
 
 # -- rankings ---------------------------------------------------------------------
 
 
-def top_total_flow_job(spark, tables_dir):
+def top_total_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.top_total_flow(readings(spark, tables_dir))
 
 
-def top_avg_daily_flow_job(spark, tables_dir):
+def top_avg_daily_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.top_avg_daily_flow(readings(spark, tables_dir))
 
 
-def most_saturated_job(spark, tables_dir):
+def most_saturated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.most_saturated(readings(spark, tables_dir))
 
 
-def peak_minutes_job(spark, tables_dir):
+def peak_minutes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.peak_minutes(readings(spark, tables_dir))
 
 
-def daily_top_names_job(spark, tables_dir):
+def daily_top_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.daily_top_names(readings(spark, tables_dir))
 
 
@@ -263,12 +263,12 @@ def slowest_at_instant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank.slowest_at_instant(r, at, timedelta(minutes=3), "flow", 10, DEFAULT_YEAR)
 
 
-def slowest_over_period_job(spark, tables_dir):
+def slowest_over_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest names on a mean day over the whole collection."""
     return rank.slowest_over_period(readings(spark, tables_dir))
 
 
-def mean_state_by_minute_over_period_job(spark, tables_dir):
+def mean_state_by_minute_over_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-of-day congestion profile of the working days."""
     return rank.mean_state_by_minute_over_period(readings(spark, tables_dir), None, DEFAULT_YEAR)
 
@@ -276,59 +276,59 @@ def mean_state_by_minute_over_period_job(spark, tables_dir):
 # -- catalog ----------------------------------------------------------------------
 
 
-def catalog_last_wins_job(spark, tables_dir):
+def catalog_last_wins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.catalog_last_wins(catalog(spark, tables_dir))
 
 
-def catalog_name_changes_job(spark, tables_dir):
+def catalog_name_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.catalog_name_changes(catalog(spark, tables_dir))
 
 
-def suspect_names_job(spark, tables_dir):
+def suspect_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.suspect_names(catalog(spark, tables_dir))
 
 
-def silent_catalog_arcs_job(spark, tables_dir):
+def silent_catalog_arcs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.silent_catalog_arcs(catalog(spark, tables_dir), readings(spark, tables_dir))
 
 
 # -- landed snapshot files --------------------------------------------------------
 
 
-def snapshot_discovery_job(spark, tables_dir):
+def snapshot_discovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fil.snapshot_discovery(feed(spark, tables_dir), DEFAULT_PREFIX)
 
 
-def snapshot_time_keys_job(spark, tables_dir):
+def snapshot_time_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fil.snapshot_time_keys(feed(spark, tables_dir), DEFAULT_PREFIX, DEFAULT_YEAR)
 
 
-def xml_snapshot_scan_job(spark, tables_dir):
+def xml_snapshot_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fil.xml_snapshot_scan(feed(spark, tables_dir), DEFAULT_PREFIX)
 
 
-def bad_snapshot_report_job(spark, tables_dir):
+def bad_snapshot_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fil.bad_snapshot_report(feed(spark, tables_dir), DEFAULT_PREFIX)
 
 
-def unknown_arc_ids_job(spark, tables_dir):
+def unknown_arc_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     arcs = fil.xml_snapshot_scan(feed(spark, tables_dir), DEFAULT_PREFIX)
     return cat.unknown_arc_ids(arcs, catalog(spark, tables_dir))
 
 
-def feed_attribute_gaps_job(spark, tables_dir):
+def feed_attribute_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fil.feed_attribute_gaps(feed(spark, tables_dir), DEFAULT_PREFIX)
 
 
-def duplicate_snapshot_files_job(spark, tables_dir):
+def duplicate_snapshot_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fil.duplicate_snapshot_files(feed(spark, tables_dir), DEFAULT_PREFIX)
 
 
-def late_snapshot_files_job(spark, tables_dir):
+def late_snapshot_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fil.late_snapshot_files(feed(spark, tables_dir), 600, DEFAULT_PREFIX, DEFAULT_YEAR)
 
 
-def snapshot_union_job(spark, tables_dir):
+def snapshot_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored readings plus the readings converted from the landed files."""
     converted = fil.convert_snapshots(feed(spark, tables_dir), catalog(spark, tables_dir), DEFAULT_PREFIX)
     return fil.snapshot_union(readings(spark, tables_dir), converted)
@@ -348,13 +348,13 @@ def csv_compaction_roundtrip_job(
 # -- sensor behaviour -------------------------------------------------------------
 
 
-def sensor_uptime_job(spark, tables_dir):
+def sensor_uptime_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.sensor_uptime(readings(spark, tables_dir))
 
 
-def hourly_flow_profile_job(spark, tables_dir):
+def hourly_flow_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.hourly_flow_profile(readings(spark, tables_dir))
 
 
-def state_transitions_job(spark, tables_dir):
+def state_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.state_transitions(readings(spark, tables_dir))
