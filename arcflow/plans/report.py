@@ -1,11 +1,17 @@
 """The traffic report: the busiest names, the busiest names on a mean day,
 the most saturated places and the rush-hour minutes, with the comparisons
 that go with them (silent sensors, the two directions of roads, the state mix
-of the busiest names).
+of the busiest names, agreement of totals and daily means).
 
 The report is one long table ``(section, rank, label, value, display)`` so
 that every section, however different, is one row per line of the report.
 It is also written as tab-separated text.
+
+All sections come from three summaries of the readings: one row per name
+(flow total and state counts), one row per day and name (daily totals) and
+one row per minute of the day (mean known state). The job stores the three
+summaries, so the readings are scanned three times whatever the number of
+sections.
 """
 
 from __future__ import annotations
@@ -15,13 +21,24 @@ from pyspark.sql import functions as F
 
 from arcflow.functions import decimal_comma_display, state_summary
 from arcflow.operators import aggregates as agg
-from arcflow.operators import rankings as rank
+from arcflow.operators.rankings import top_k
 from arcflow.plans.jobs import _store, job_dir, readings
 from arcflow.session import mark_done
 
 REPORT_COLUMNS = ["section", "rank", "label", "value", "display"]
 
 
+def name_summary(readings_df: DataFrame) -> DataFrame:
+    """One row per name: ``total_flow`` (null without flows), ``n_flows``,
+    the four state counts and ``n_known`` (states 1-3)."""
+    rows = agg.with_measures(agg.named(readings_df))
+    return rows.groupBy("name").agg(
+        F.sum("flow_num").cast("bigint").alias("total_flow"),
+        F.count("flow_num").alias("n_flows"),
+        *agg.state_count_columns(),
+    ).withColumn("n_known", F.col("n_fluid") + F.col("n_dense") + F.col("n_saturated"))
+
+
 def _section(df: DataFrame, name: str, label, value, display=None) -> DataFrame:
     v = F.col(value) if isinstance(value, str) else value
     shown = display if display is not None else v.cast("string")
@@ -34,15 +51,33 @@ def _section(df: DataFrame, name: str, label, value, display=None) -> DataFrame:
     )
 
 
-def traffic_report(readings_df: DataFrame, k: int = 10) -> DataFrame:
-    """All sections of the report as one DataFrame."""
-    r = readings_df
-    busiest = _section(rank.top_total_flow(r, k), "busiest_total_flow", "name", "total_flow")
+def _one_line(df: DataFrame, name: str, label: str, value, display) -> DataFrame:
+    return df.select(
+        F.lit(name).alias("section"),
+        F.lit(1).alias("rank"),
+        F.lit(label).alias("label"),
+        value.cast("double").alias("value"),
+        display.alias("display"),
+    )
+
+
+def report_from_summaries(per_name: DataFrame, daily: DataFrame, per_minute: DataFrame, k: int = 10) -> DataFrame:
+    """The report's sections from the three summaries (see
+    :func:`name_summary`, :func:`arcflow.operators.aggregates.daily_flow`,
+    :func:`arcflow.operators.aggregates.mean_state_by_minute`)."""
+    flowing = per_name.where(F.col("n_flows") > 0)
+    busiest = _section(
+        top_k(flowing.select("name", "total_flow"), "total_flow", "name", k),
+        "busiest_total_flow", "name", "total_flow",
+    )
+    means = agg.mean_of_daily(daily)
     mean_day = _section(
-        rank.top_avg_daily_flow(r, k), "busiest_mean_day", "name", "avg_daily_flow", F.col("display")
+        top_k(means, "avg_daily_flow", "name", k),
+        "busiest_mean_day", "name", "avg_daily_flow", decimal_comma_display("avg_daily_flow"),
     )
+    share = F.when(F.col("n_known") > 0, F.col("n_saturated") / F.col("n_known"))
     saturated = _section(
-        rank.most_saturated(r, k),
+        top_k(per_name.select("name", "n_saturated", share.alias("saturated_share")), "n_saturated", "name", k),
         "most_saturated",
         "name",
         "n_saturated",
@@ -53,51 +88,51 @@ def traffic_report(readings_df: DataFrame, k: int = 10) -> DataFrame:
         ),
     )
     peaks = _section(
-        rank.peak_minutes(r, k), "rush_hour_minutes", "minute", "mean_state",
-        decimal_comma_display("mean_state"),
+        top_k(per_minute, "mean_state", "minute", k),
+        "rush_hour_minutes", "minute", "mean_state", decimal_comma_display("mean_state"),
+    )
+    mix = top_k(
+        flowing.select("name", "total_flow", "n_unknown", "n_fluid", "n_dense", "n_saturated"),
+        "total_flow", "name", k,
     )
     profile = _section(
-        rank.busiest_state_profile(r, k),
-        "busiest_state_mix",
-        "name",
-        "n_saturated",
+        mix, "busiest_state_mix", "name", "n_saturated",
         state_summary("n_unknown", "n_fluid", "n_dense", "n_saturated"),
     )
-    balance = rank.top_k(
-        agg.direction_balance(r).where(F.col("ratio").isNotNull()).withColumn("_imb", 1 - F.col("ratio")),
-        "_imb",
-        "road",
-        k,
-    )
+    roads = per_name.where(F.col("name").contains("->")).select(
+        F.regexp_replace(F.substring_index("name", "->", 1), r"^\s+|\s+$", "").alias("road"),
+        F.coalesce("total_flow", F.lit(0)).alias("total_flow"),
+    ).groupBy("road").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("total_flow").alias("low_flow"), F.max("total_flow").alias("high_flow")
+    ).where((F.col("_n") == 2) & (F.col("high_flow") != 0))
+    roads = roads.withColumn("ratio", F.col("low_flow") / F.col("high_flow")).withColumn("_imb", 1 - F.col("ratio"))
     directions = _section(
-        balance, "unbalanced_roads", "road", "ratio",
+        top_k(roads.select("road", "low_flow", "high_flow", "ratio", "_imb"), "_imb", "road", k),
+        "unbalanced_roads", "road", "ratio",
         F.concat(F.col("low_flow").cast("string"), F.lit(" / "), F.col("high_flow").cast("string")),
     )
-    per_name = agg.with_measures(agg.named(r)).groupBy("name").agg(
-        F.sum("flow_num").alias("_total"),
-        F.count("flow_num").alias("_n_flows"),
-        F.count_if(F.col("state_num").isin(1, 2, 3)).alias("_n_known"),
-    )
-    zero = (F.col("_n_flows") > 0) & (F.col("_total") == 0)
-    summary = per_name.agg(
+    zero = (F.col("n_flows") > 0) & (F.col("total_flow") == 0)
+    counts = per_name.agg(
         F.count(F.lit(1)).alias("n_names"),
         F.count_if(zero).alias("n_zero"),
-        F.count_if(zero & (F.col("_n_known") == 0)).alias("n_silent"),
-    ).select(
-        F.lit("zero_flow_names").alias("section"),
-        F.lit(1).alias("rank"),
-        F.lit("names with zero total flow").alias("label"),
-        F.col("n_zero").cast("double").alias("value"),
-        F.format_string(
-            "%d of %d names; %d never report a known state", "n_zero", "n_names", "n_silent"
-        ).alias("display"),
-    )
-    consistency = agg.flow_consistency(r).select(
-        F.lit("flow_consistency").alias("section"),
-        F.lit(1).alias("rank"),
-        F.lit("correlation of total and mean daily flow").alias("label"),
-        F.col("correlation").alias("value"),
-        F.format_string("%d names", "n_names").alias("display"),
+        F.count_if(zero & (F.col("n_known") == 0)).alias("n_silent"),
+    )
+    summary = _one_line(
+        counts, "zero_flow_names", "names with zero total flow", F.col("n_zero"),
+        F.format_string("%d of %d names; %d never report a known state", "n_zero", "n_names", "n_silent"),
+    )
+    per_name_daily = daily.groupBy("name").agg(
+        F.sum("daily_flow").cast("double").alias("t"), F.avg("daily_flow").alias("m")
+    )
+    agreement = per_name_daily.agg(
+        F.count(F.lit(1)).alias("n_names"),
+        F.when(
+            (F.count(F.lit(1)) >= 2) & (F.var_pop("t") > 0) & (F.var_pop("m") > 0), F.corr("t", "m")
+        ).alias("correlation"),
+    )
+    consistency = _one_line(
+        agreement, "flow_consistency", "correlation of total and mean daily flow",
+        F.col("correlation"), F.format_string("%d names", "n_names"),
     )
     parts = [busiest, mean_day, saturated, peaks, profile, directions, summary, consistency]
     out = parts[0]
@@ -106,10 +141,22 @@ def traffic_report(readings_df: DataFrame, k: int = 10) -> DataFrame:
     return out
 
 
+def traffic_report(readings_df: DataFrame, k: int = 10) -> DataFrame:
+    """All sections of the report as one DataFrame, from the readings."""
+    return report_from_summaries(
+        name_summary(readings_df), agg.daily_flow(readings_df), agg.mean_state_by_minute(readings_df), k
+    )
+
+
 def traffic_report_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Builds the report, stores it and writes it as tab-separated text."""
+    """Stores the three summaries, builds the report from them, stores it and
+    writes it as tab-separated text."""
     out = job_dir(spark, "traffic_report", tables_dir, out)
-    report = _store(traffic_report(readings(spark, tables_dir)), f"{out}/table")
+    r = readings(spark, tables_dir)
+    per_name = _store(name_summary(r), f"{out}/summary_name")
+    daily = _store(agg.daily_flow(r), f"{out}/summary_daily")
+    per_minute = _store(agg.mean_state_by_minute(r), f"{out}/summary_minute")
+    report = _store(report_from_summaries(per_name, daily, per_minute), f"{out}/table")
     lines = report.select(
         F.concat_ws("\t", "section", F.col("rank").cast("string"), "label", F.coalesce("display", F.lit(""))).alias("value"),
         "section", "rank",

@@ -87,11 +87,31 @@ def test_gml_free_catalog_views(spark, folder):
 
 
 def test_traffic_report_sections(spark, folder):
+    from arcflow.operators import aggregates, rankings
+
     rows = jobs.readings(spark, folder)
     rep = report.traffic_report(rows).collect()
-    sections = collections.Counter(r.section for r in rep)
-    assert sections["busiest_total_flow"] == 10 and sections["rush_hour_minutes"] == 10
-    assert sections["zero_flow_names"] == 1 and sections["flow_consistency"] == 1
-    top = [r for r in rep if r.section == "busiest_total_flow"]
-    assert [r.rank for r in top] == list(range(1, 11))
-    assert all(a.value >= b.value for a, b in zip(top, top[1:]))
+    sections = collections.defaultdict(list)
+    for r in rep:
+        sections[r.section].append(r)
+    for v in sections.values():
+        v.sort(key=lambda r: r.rank)
+
+    def labels(name):
+        return [(r.rank, r.label) for r in sections[name]]
+
+    assert labels("busiest_total_flow") == [(r.rank, r.name) for r in rankings.top_total_flow(rows).collect()]
+    top_avg = rankings.top_avg_daily_flow(rows).collect()
+    assert labels("busiest_mean_day") == [(r.rank, r.name) for r in top_avg]
+    assert [r.display for r in sections["busiest_mean_day"]] == [r.display for r in top_avg]
+    assert labels("most_saturated") == [(r.rank, r.name) for r in rankings.most_saturated(rows).collect()]
+    assert labels("rush_hour_minutes") == [(r.rank, r.minute) for r in rankings.peak_minutes(rows).collect()]
+    assert labels("busiest_state_mix") == [(r.rank, r.name) for r in rankings.busiest_state_profile(rows).collect()]
+    balance = {r.road: r.ratio for r in aggregates.direction_balance(rows).collect()}
+    for r in sections["unbalanced_roads"]:
+        assert r.value == pytest.approx(balance[r.label])
+    want = aggregates.flow_consistency(rows).first().correlation
+    got = sections["flow_consistency"][0].value
+    assert (got is None and want is None) or got == pytest.approx(want)
+    zero = aggregates.inactive_sensors(rows).count()
+    assert sections["zero_flow_names"][0].value == zero
