@@ -79,7 +79,7 @@ def parse_snapshot_bodies(files: DataFrame) -> DataFrame:
     root = F.nullif(F.regexp_extract(body, _ROOT_TAG, 1), F.lit(""))
     # The parse is produced by a generator (one row in, one row out): a
     # filter on its result then stays above it, instead of being pushed down
-    # with a copy of the parse inlined for every reference.
+    # with a copy of the parse inlined wherever its result is used.
     parsed = files.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
     # The parser stops at the end of the root element, so what follows it is
     # checked here: only white space, comments and processing instructions.
