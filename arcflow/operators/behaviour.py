@@ -102,3 +102,67 @@ def state_transitions(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     return per_arc.join(arc_names, "arc_id").groupBy("name", "from_state", "to_state").agg(
         F.sum("n").alias("n")
     )
+
+
+def daily_state_mix(readings: DataFrame) -> DataFrame:
+    """``(day, n_unknown, n_fluid, n_dense, n_saturated, congested_share)``
+    per day text over all named readings: how the congestion of a day
+    compares with the others; the share is dense plus saturated over the
+    known states, null when none is known."""
+    rows = named(readings).select("day", int32_value("state").alias("state_num"))
+    counts = rows.groupBy("day").agg(
+        F.count_if(F.col("state_num") == 0).alias("n_unknown"),
+        F.count_if(F.col("state_num") == 1).alias("n_fluid"),
+        F.count_if(F.col("state_num") == 2).alias("n_dense"),
+        F.count_if(F.col("state_num") == 3).alias("n_saturated"),
+    )
+    known = F.col("n_fluid") + F.col("n_dense") + F.col("n_saturated")
+    return counts.withColumn(
+        "congested_share", F.when(known > 0, (F.col("n_dense") + F.col("n_saturated")) / known)
+    )
+
+
+DAILY_STATE_MIX_SQL = r"""
+WITH r AS (
+  SELECT day, TRY_CAST(NULLIF(regexp_extract(state, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS INTEGER) AS s
+  FROM arc_readings WHERE name IS NOT NULL AND name <> ''
+), c AS (
+  SELECT day,
+         COUNT(*) FILTER (WHERE s = 0)::BIGINT AS n_unknown, COUNT(*) FILTER (WHERE s = 1)::BIGINT AS n_fluid,
+         COUNT(*) FILTER (WHERE s = 2)::BIGINT AS n_dense, COUNT(*) FILTER (WHERE s = 3)::BIGINT AS n_saturated
+  FROM r GROUP BY day
+)
+SELECT *, CASE WHEN n_fluid + n_dense + n_saturated > 0
+               THEN (n_dense + n_saturated)::DOUBLE / (n_fluid + n_dense + n_saturated) END AS congested_share
+FROM c
+"""
+
+
+def stuck_sensors(readings: DataFrame, min_readings: int = 20) -> DataFrame:
+    """``(arc_id, name, n_flows, flow)`` for sensor ids whose flow never
+    changes over at least ``min_readings`` readings with a flow: a stuck
+    counter rather than a quiet road when the value is not 0. ``name`` is
+    the sensor's greatest non-empty name."""
+    rows = readings.select("arc_id", "name", int32_value("flow").alias("f")).where(F.col("f").isNotNull())
+    per_arc = rows.groupBy("arc_id").agg(
+        F.count(F.lit(1)).alias("n_flows"),
+        F.min("f").alias("_lo"),
+        F.max("f").alias("flow"),
+    )
+    stuck = per_arc.where((F.col("n_flows") >= min_readings) & (F.col("_lo") == F.col("flow")))
+    names = named(readings).select("arc_id", "name").distinct().groupBy("arc_id").agg(F.max("name").alias("name"))
+    return stuck.join(names, "arc_id", "left").select("arc_id", "name", "n_flows", "flow")
+
+
+STUCK_SENSORS_SQL = r"""
+WITH r AS (
+  SELECT arc_id, TRY_CAST(NULLIF(regexp_extract(flow, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS INTEGER) AS f
+  FROM arc_readings
+), a AS (
+  SELECT arc_id, COUNT(*)::BIGINT AS n_flows, MIN(f) AS lo, MAX(f) AS flow FROM r WHERE f IS NOT NULL GROUP BY arc_id
+), n AS (
+  SELECT arc_id, MAX(name) AS name FROM arc_readings WHERE name IS NOT NULL AND name <> '' GROUP BY arc_id
+)
+SELECT a.arc_id, n.name, a.n_flows, a.flow FROM a LEFT JOIN n ON a.arc_id = n.arc_id
+WHERE a.n_flows >= 20 AND a.lo = a.flow
+"""

@@ -358,3 +358,11 @@ def hourly_flow_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.state_transitions(readings(spark, tables_dir))
+
+
+def daily_state_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.daily_state_mix(readings(spark, tables_dir))
+
+
+def stuck_sensors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.stuck_sensors(readings(spark, tables_dir))

@@ -29,6 +29,14 @@ def test_hourly_flow_profile(spark, folder):
     assert_matches_sql(jobs.hourly_flow_profile_job(spark, folder), folder, behaviour.HOURLY_FLOW_PROFILE_SQL)
 
 
+def test_daily_state_mix(spark, folder):
+    assert_matches_sql(jobs.daily_state_mix_job(spark, folder), folder, behaviour.DAILY_STATE_MIX_SQL)
+
+
+def test_stuck_sensors(spark, folder):
+    assert_matches_sql(jobs.stuck_sensors_job(spark, folder), folder, behaviour.STUCK_SENSORS_SQL)
+
+
 def _ts(day, minute):
     try:
         return datetime.strptime(f"2031-{day} {minute}", "%Y-%m-%d %H-%M")
