@@ -87,39 +87,51 @@ def readings_table_build_job(spark: SparkSession, tables_dir: str, out: str | No
 
 # -- re-runnable incremental append -------------------------------------------------
 
-_LEDGER_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("run_id", T.StringType())]
-)
+_LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_runs(spark: SparkSession, target: str) -> list[str]:
+    """Ids of the runs whose ledger entry is complete: folders
+    ``_ledger/run_id=<id>`` holding a ``_DONE`` marker."""
+    base, fs = _fs(spark, posixpath.join(target, "_ledger"))
+    if not fs.exists(base):
+        return []
+    runs = []
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("run_id=") and fs.exists(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_DONE")
+        ):
+            runs.append(name[len("run_id="):])
+    return sorted(runs)
 
 
 def _ledger(spark: SparkSession, target: str) -> DataFrame:
-    path = posixpath.join(target, "_ledger")
-    if _exists(spark, path):
-        return spark.read.schema(_LEDGER_SCHEMA).parquet(path)
-    return spark.createDataFrame([], _LEDGER_SCHEMA)
+    """``(file_name)`` of every file a committed run took in."""
+    runs = committed_runs(spark, target)
+    if not runs:
+        return spark.createDataFrame([], _LEDGER_SCHEMA)
+    paths = [posixpath.join(target, "_ledger", f"run_id={r}") for r in runs]
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(*paths)
 
 
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
     """The committed rows of an incrementally built table: rows of runs that
-    recorded their files in the ledger. Rows of a run stopped before it
-    recorded them are never read."""
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in READING_COLUMNS]
-        + [T.StructField("run_id", T.StringType())]
-    )
-    data = posixpath.join(target, "data")
-    if not _exists(spark, data):
-        return spark.createDataFrame([], schema).select(*READING_COLUMNS)
-    rows = spark.read.schema(schema).parquet(data)
-    runs = _ledger(spark, target).select("run_id").distinct()
-    return rows.join(F.broadcast(runs), "run_id", "left_semi").select(*READING_COLUMNS)
+    completed their ledger entry. Rows of a run stopped before that are never
+    read."""
+    from arcflow.schema import READINGS_TEXT_SCHEMA
+
+    runs = committed_runs(spark, target)
+    if not runs:
+        return spark.createDataFrame([], READINGS_TEXT_SCHEMA)
+    paths = [posixpath.join(target, "data", f"run_id={r}") for r in runs]
+    return spark.read.schema(READINGS_TEXT_SCHEMA).parquet(*paths)
 
 
 def append_new_snapshots(
@@ -129,9 +141,10 @@ def append_new_snapshots(
     ``target`` and returns the table's committed rows.
 
     A run (1) fixes the set of new file names by checkpointing it, (2) writes
-    their rows into a folder of its own, ``data/run_id=<id>``, and (3) only
-    then records the files in the ledger, a single small Parquet file. A run
-    stopped before (3) leaves rows that no reader sees and files that the
+    their rows into a folder of its own, ``data/run_id=<id>``, (3) records the
+    file names in ``_ledger/run_id=<id>`` and (4) only then creates that
+    ledger folder's ``_DONE`` marker, a single step that commits the run. A
+    run stopped before (4) leaves rows that no reader sees and files that the
     next run takes in again; a repeated run finds nothing new. A run whose
     data write fails removes its own run folder before it stops."""
     spark = files.sparkSession
@@ -153,16 +166,16 @@ def append_new_snapshots(
         # This run's own folder: remove what it wrote before failing.
         _remove_own(spark, run_data)
         raise
-    ledger_rows = names.select("file_name", F.lit(run_id).alias("run_id"))
-    ledger_rows.coalesce(1).write.mode("append").parquet(posixpath.join(target, "_ledger"))
+    ledger = posixpath.join(target, "_ledger", f"run_id={run_id}")
+    names.write.parquet(ledger)
+    # The marker is one file created in one step: the run counts from here.
+    mark_done(spark, ledger)
     return read_appended(spark, target)
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Deletes a folder this run created (never one it was given)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 

@@ -113,7 +113,9 @@ def test_incremental_append_runs_once_per_file(spark, folder):
     from arcflow.plans.ingest import append_new_snapshots, read_appended
     from arcflow.operators.files import convert_snapshots
 
-    convert_snapshots(feed, cat).selectExpr("*", "'stopped' AS run_id").write.parquet(f"{target}/data/run_id=stopped")
+    convert_snapshots(feed, cat).write.parquet(f"{target}/data/run_id=stopped")
+    # ... and one stopped after listing its files, before its commit marker.
+    feed.select("file_name").write.parquet(f"{target}/_ledger/run_id=stopped")
     assert read_appended(spark, target).count() == 0
     half = feed.orderBy("landed_at", "file_name").limit(max(1, feed.count() // 2))
     first = append_new_snapshots(half, cat, target)
