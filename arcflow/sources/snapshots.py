@@ -123,12 +123,15 @@ def scan_snapshots(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     the file's status: ``file_name``, ``reason`` (why the file gives no
     readings: ``empty``, ``malformed`` or ``no_snapshot``; null when it gives
     some), ``pos`` (0-based among the ARC children of its table; null on the
-    one row of a file without elements) and the nine attributes as text in
+    single row of a file without elements) and the nine attributes as text in
     ``ident`` .. ``vitesse_brp``. With ``keep_empty`` an empty attribute stays
     ``''``; otherwise missing and empty both give null."""
     parsed = parse_snapshot_bodies(files)
     tables, reason = _file_reason(parsed)
-    per_file = parsed.select("file_name", reason.alias("reason"), tables.alias("tables"))
+    # Tables without elements are dropped, so a file without readings gives
+    # exactly one row (with null pos) and a file with readings none.
+    filled = F.filter(tables, lambda t: F.coalesce(F.size(t["ARC"]), F.lit(0)) > 0)
+    per_file = parsed.select("file_name", reason.alias("reason"), filled.alias("tables"))
     per_table = per_file.select("file_name", "reason", F.explode_outer("tables").alias("tbl"))
     arcs = per_table.select(
         "file_name", "reason", F.posexplode_outer("tbl.ARC").alias("pos", "arc")

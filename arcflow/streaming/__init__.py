@@ -3,8 +3,9 @@ the readings table, running aggregates kept in checkpointed state, and
 running reports of broken files and unknown ids."""
 
 from arcflow.streaming.ingest import (
-    IngestQueries,
     feed_stream,
+    ingest_rows,
+    read_stream_bad_files,
     read_running_result,
     read_stream_readings,
     start_bad_file_quarantine,
@@ -15,8 +16,9 @@ from arcflow.streaming.ingest import (
 )
 
 __all__ = [
-    "IngestQueries",
     "feed_stream",
+    "ingest_rows",
+    "read_stream_bad_files",
     "read_running_result",
     "read_stream_readings",
     "start_bad_file_quarantine",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arcflow.operators.quality import short_row_filter
 from arcflow.sources import read_landing_folder
 from arcflow.operators.files import convert_snapshots, bad_snapshot_report
-from arcflow.streaming import feed_stream, read_stream_readings, start_snapshot_ingest
+from arcflow.streaming import feed_stream, read_stream_bad_files, read_stream_readings, start_snapshot_ingest
 
 # Made-up snapshot files for the test.
 FILES = {
@@ -52,7 +52,7 @@ def test_landing_folder_stream_restarts_without_duplicates(spark):
         q.awaitTermination()
     rows = read_stream_readings(spark, f"{work}/out").collect()
     assert [(r.arc_id, r.flow) for r in rows] == [("1", "10")]
-    bad = spark.read.parquet(f"{work}/out/bad_files").select("file_name", "reason").collect()
+    bad = read_stream_bad_files(spark, f"{work}/out").collect()
     assert [(r.file_name, r.reason) for r in bad] == [("trafic-z1-03-08-00-00.xml", "malformed")]
 
 
