@@ -47,3 +47,20 @@ def test_gml_positions_survive_file_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == entries
+
+
+def test_gml_positions_run_across_documents_in_path_order(spark):
+    folder = tempfile.mkdtemp(prefix="gml-many-")
+    expected = []
+    pos = 0
+    for doc in ("a", "b", "c"):
+        with open(os.path.join(folder, f"{doc}.gml"), "w", encoding="utf-8") as fh:
+            fh.write('<pktd:Cat xmlns:pktd="urn:example:test">\n')
+            for i in range(50):
+                # Made-up entries for the test.
+                fh.write(f"<pktd:ArcFeature><id>{doc}{i}</id><name>N {doc} {i}</name></pktd:ArcFeature>\n")
+                expected.append((pos, f"{doc}{i}", f"N {doc} {i}"))
+                pos += 1
+            fh.write("</pktd:Cat>\n")
+    got = sorted(tuple(r) for r in gml_catalog_scan(spark, folder).collect())
+    assert got == expected
