@@ -12,8 +12,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arcflow.functions import snapshot_timestamp
+from arcflow.functions import decimal_comma_display, snapshot_timestamp
 from arcflow.operators.aggregates import (
+    AVG_DAILY_FLOW_SQL,
+    DAILY_FLOW_SQL,
+    MEAN_STATE_BY_MINUTE_SQL,
+    TOTAL_FLOW_SQL,
     avg_daily_flow,
     daily_flow,
     mean_known_state,
@@ -23,12 +27,6 @@ from arcflow.operators.aggregates import (
     total_flow,
     with_measures,
 )
-from arcflow.operators.aggregates import (
-    AVG_DAILY_FLOW_SQL,
-    DAILY_FLOW_SQL,
-    MEAN_STATE_BY_MINUTE_SQL,
-    TOTAL_FLOW_SQL,
-)
 from arcflow.operators.sqltext import NAMED, int_sql, ts_sql
 from arcflow.schema import DEFAULT_YEAR
 
@@ -60,8 +58,6 @@ TOP_TOTAL_FLOW_SQL = _top_sql(TOTAL_FLOW_SQL, "total_flow", "name", "name, total
 def top_avg_daily_flow(readings: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, name, avg_daily_flow, display)``; display is the value with
     two decimals and a decimal comma."""
-    from arcflow.functions import decimal_comma_display
-
     top = top_k(avg_daily_flow(readings), "avg_daily_flow", "name", k)
     return top.withColumn("display", decimal_comma_display("avg_daily_flow"))
 

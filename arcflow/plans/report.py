@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from arcflow.functions import decimal_comma_display, state_summary
 from arcflow.operators import aggregates as agg
-from arcflow.operators.rankings import top_k
+from arcflow.operators.rankings import name_profile, top_k
 from arcflow.plans.jobs import _store, job_dir, readings
 from arcflow.session import mark_done
 
@@ -31,12 +31,9 @@ REPORT_COLUMNS = ["section", "rank", "label", "value", "display"]
 def name_summary(readings_df: DataFrame) -> DataFrame:
     """One row per name: ``total_flow`` (null without flows), ``n_flows``,
     the four state counts and ``n_known`` (states 1-3)."""
-    rows = agg.with_measures(agg.named(readings_df))
-    return rows.groupBy("name").agg(
-        F.sum("flow_num").cast("bigint").alias("total_flow"),
-        F.count("flow_num").alias("n_flows"),
-        *agg.state_count_columns(),
-    ).withColumn("n_known", F.col("n_fluid") + F.col("n_dense") + F.col("n_saturated"))
+    return name_profile(readings_df).withColumn(
+        "n_known", F.col("n_fluid") + F.col("n_dense") + F.col("n_saturated")
+    )
 
 
 def _section(df: DataFrame, name: str, label, value, display=None) -> DataFrame:
