@@ -64,10 +64,14 @@ def spread_for_parsing(files: DataFrame) -> DataFrame:
     splits, and streams, are left as they are."""
     if files.isStreaming:
         return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        splits = files.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the cluster's partition count (remote
+        # clients) keep the input as it is.
+        return files
+    return files.repartition(cores) if splits < cores else files
 
 
 def parse_snapshot_bodies(files: DataFrame) -> DataFrame:
