@@ -71,11 +71,37 @@ def build_readings_table(readings_df: DataFrame, out: str, year: int = DEFAULT_Y
     typed = qual.typed_readings(readings_df, year)
     typed.write.partitionBy("day").parquet(f"{out}/table")
     qual.unparsable_measures(readings_df).write.parquet(f"{out}/quarantine")
-    stored = spark.read.schema(typed.schema).parquet(f"{out}/table")
+    return read_typed_readings(spark, f"{out}/table")
+
+
+TYPED_READINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("arc_id", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("state", T.IntegerType()),
+        T.StructField("op_state", T.StringType()),
+        T.StructField("op_state_updated", T.StringType()),
+        T.StructField("flow", T.IntegerType()),
+        T.StructField("rate", T.DoubleType()),
+        T.StructField("flow_smoothed", T.DoubleType()),
+        T.StructField("rate_smoothed", T.DoubleType()),
+        T.StructField("speed", T.DoubleType()),
+        T.StructField("day", T.StringType()),
+        T.StructField("minute", T.StringType()),
+        T.StructField("snapshot_ts", T.TimestampNTZType()),
+    ]
+)
+
+
+def read_typed_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The typed readings table written by :func:`build_readings_table`. Every
+    operator accepts it in place of the text readings (a whole number parses
+    to itself), and filters on ``day`` then prune partitions."""
+    stored = spark.read.schema(TYPED_READINGS_SCHEMA).parquet(path)
     # An empty day is stored as the null partition; days are never null, so
     # a null read back is the empty day.
-    stored = stored.withColumn("day", F.coalesce(F.col("day"), F.lit("")))
-    return stored.select(*typed.columns)
+    day = F.coalesce(F.col("day"), F.lit(""))
+    return stored.select(*[day.alias("day") if c == "day" else F.col(c) for c in TYPED_READINGS_SCHEMA.fieldNames()])
 
 
 def readings_table_build_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

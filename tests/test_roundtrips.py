@@ -180,3 +180,21 @@ def test_failed_append_leaves_nothing_behind(spark, sf_dir):
     assert glob.glob(f"{target}/data/run_id=*") == []
     assert read_appended(spark, target).count() == 0
     assert append_new_snapshots(feed, cat, target).count() == len(brute.converted(sf_dir))
+
+
+def test_operators_accept_the_typed_table_and_prune_days(spark, sf_dir):
+    from arcflow.operators import aggregates, rankings
+    from arcflow.plans.ingest import read_typed_readings
+
+    out = os.path.join(tempfile.mkdtemp(prefix="typed-ops-"), "run")
+    ingest.readings_table_build_job(spark, sf_dir, out=out)
+    typed = read_typed_readings(spark, f"{out}/table")
+    text = jobs.readings(spark, sf_dir)
+    assert sorted(aggregates.total_flow(typed).collect()) == sorted(aggregates.total_flow(text).collect())
+    period = rankings.slowest_over_period(typed, "10-15", "10-17", "state", 5)
+    assert period.collect() == rankings.slowest_over_period(text, "10-15", "10-17", "state", 5).collect()
+    plan = period._jdf.queryExecution().executedPlan().toString()
+    import re
+
+    partition_filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
+    assert "day" in partition_filters and "10-15" in partition_filters
