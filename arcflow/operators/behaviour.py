@@ -17,12 +17,13 @@ def sensor_uptime(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     distinct valid collection times it appears in, the distinct valid times
     of the whole collection, and their ratio. A sensor that drops out of the
     feed has a low uptime; one that reports zero flow does not."""
-    timed = readings.select("arc_id", snapshot_timestamp("day", "minute", year).alias("ts")).where(
-        F.col("ts").isNotNull()
-    )
-    per_arc = timed.groupBy("arc_id").agg(F.count_distinct("ts").alias("n_snapshots"))
+    # Distinct (sensor, day, minute) first; a valid pair of texts is exactly
+    # one time, so the time is only checked on the distinct rows.
+    seen = readings.select("arc_id", "day", "minute").distinct()
+    timed = seen.where(snapshot_timestamp("day", "minute", year).isNotNull())
+    per_arc = timed.groupBy("arc_id").agg(F.count(F.lit(1)).alias("n_snapshots"))
     # One number: the distinct times of the whole collection.
-    n_all = timed.agg(F.count_distinct("ts")).first()[0]
+    n_all = timed.select("day", "minute").distinct().count()
     return per_arc.select(
         "arc_id",
         "n_snapshots",

@@ -20,9 +20,12 @@ def _seconds_between(a, b):
 
 
 def snapshot_times(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """``(ts, n_rows)``: rows per collection time, with one null-time group."""
-    return readings.groupBy(snapshot_timestamp("day", "minute", year).alias("ts")).agg(
-        F.count(F.lit(1)).alias("n_rows")
+    """``(ts, n_rows)``: rows per collection time, with one null-time group.
+    Rows are counted per (day, minute) text first, so the time is computed
+    once per distinct pair rather than once per reading."""
+    pairs = readings.groupBy("day", "minute").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(snapshot_timestamp("day", "minute", year).alias("ts")).agg(
+        F.sum("n").cast("bigint").alias("n_rows")
     )
 
 
@@ -64,7 +67,8 @@ SELECT (SELECT COUNT(*) FROM t)::BIGINT AS n_rows,
 def collection_gaps(readings: DataFrame, threshold_s: int = 600, year: int = DEFAULT_YEAR) -> DataFrame:
     """``(gap_start, gap_end, gap_s)`` for consecutive distinct valid times
     more than ``threshold_s`` seconds apart."""
-    times = readings.select(snapshot_timestamp("day", "minute", year).alias("ts")).where(
+    pairs = readings.select("day", "minute").distinct()
+    times = pairs.select(snapshot_timestamp("day", "minute", year).alias("ts")).where(
         F.col("ts").isNotNull()
     ).distinct()
     pairs = _with_previous(times).where(F.col("prev").isNotNull())
