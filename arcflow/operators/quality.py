@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.functions import decimal_value, int32_value, snapshot_timestamp, strict_int32_value
+from arcflow.operators.joins import bounded_broadcast
 from arcflow.operators.sqltext import int_sql, ts_sql
 from arcflow.schema import DEFAULT_YEAR, READING_COLUMNS
 
@@ -50,6 +51,16 @@ def required_fields_filter_sql(columns=("name", "flow")) -> str:
     return f"SELECT * FROM arc_readings WHERE {' AND '.join(conds)}"
 
 
+def with_snapshot_ts(readings: DataFrame, year: int = DEFAULT_YEAR, name: str = "_ts") -> DataFrame:
+    """Adds the collection time of each row. The time is computed once per
+    distinct (day, minute) pair, a table bounded by the minutes of the
+    collection span, and looked up with a join (broadcast after its size is
+    checked); rows without a day or minute get null."""
+    pairs = readings.select("day", "minute").distinct()
+    times = pairs.withColumn(name, snapshot_timestamp("day", "minute", year))
+    return readings.join(bounded_broadcast(times), ["day", "minute"], "left")
+
+
 def invalid_readings(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The twelve columns plus ``reason`` for rows that cannot be used as
     they are, with the first reason that holds: ``no_name``, ``bad_state``
@@ -60,9 +71,10 @@ def invalid_readings(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
         F.when(name.isNull() | (name == ""), F.lit("no_name"))
         .when(state.isNull() | ~state.between(0, 3), F.lit("bad_state"))
         .when(flow.isNull() | (flow < 0), F.lit("bad_flow"))
-        .when(snapshot_timestamp("day", "minute", year).isNull(), F.lit("bad_time"))
+        .when(F.col("_ts").isNull(), F.lit("bad_time"))
     )
-    return readings.select(*READING_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    timed = with_snapshot_ts(readings.select(*READING_COLUMNS), year)
+    return timed.select(*READING_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def invalid_readings_sql(year: int = DEFAULT_YEAR) -> str:
@@ -106,7 +118,8 @@ def typed_readings(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The readings with typed measures and a timestamp: state and flow as
     32-bit integers, rate, smoothed values and speed as doubles (dot as
     decimal separator), ``snapshot_ts`` from the year, day and minute."""
-    return readings.select(
+    timed = with_snapshot_ts(readings.select(*READING_COLUMNS), year, "snapshot_ts")
+    return timed.select(
         "arc_id",
         "name",
         int32_value("state").alias("state"),
@@ -119,7 +132,7 @@ def typed_readings(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
         decimal_value("speed").alias("speed"),
         "day",
         "minute",
-        snapshot_timestamp("day", "minute", year).alias("snapshot_ts"),
+        "snapshot_ts",
     )
 
 
