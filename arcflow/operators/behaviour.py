@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arcflow.functions import int32_value, snapshot_timestamp
 from arcflow.operators.aggregates import named
+from arcflow.operators.quality import with_snapshot_ts
 from arcflow.schema import DEFAULT_YEAR
 
 
@@ -85,10 +86,10 @@ def state_transitions(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     sensor and time, reduced by a partial aggregate before the shuffle. Names
     join in only after the changes are counted per sensor, so the large
     aggregates carry numbers, not texts."""
-    state = int32_value("state")
-    rows = named(readings).select(
-        "arc_id", snapshot_timestamp("day", "minute", year).alias("ts"), state.alias("s")
-    ).where(F.col("ts").isNotNull() & F.col("s").between(1, 3))
+    known = named(readings).select("arc_id", "day", "minute", int32_value("state").alias("s")).where(
+        F.col("s").between(1, 3)
+    )
+    rows = with_snapshot_ts(known, year, "ts").where(F.col("ts").isNotNull())
     per_time = rows.groupBy("arc_id", "ts").agg(F.max("s").alias("s"))
     w = Window.partitionBy("arc_id").orderBy("ts")
     steps = per_time.withColumn("prev", F.lag("s").over(w)).where(
