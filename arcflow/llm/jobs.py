@@ -16,6 +16,7 @@ from arcflow.llm import (
     quality_classifier,
     shingle_join,
     token_prefixes,
+    vector_links,
 )
 from arcflow.session import table_path
 
@@ -59,3 +60,7 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shingle_join.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def vector_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vector_links.vector_link_groups(_table(spark, tables_dir, "embeddings"))
