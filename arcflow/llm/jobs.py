@@ -5,6 +5,7 @@ that ``TOKENIZER_DIR`` names."""
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,9 @@ from arcflow.llm import (
     shingle_join,
     token_prefixes,
     vector_links,
+    warc,
 )
-from arcflow.session import table_path
+from arcflow.session import checkpoint_dir, new_run_id, output_path, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +66,11 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vector_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_links.vector_link_groups(_table(spark, tables_dir, "embeddings"))
+
+
+def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    captured = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return warc.archive_pages(
+        _table(spark, tables_dir, "pages"), output_path(spark, "web_archive", new_run_id()), captured
+    )
