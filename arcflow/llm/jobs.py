@@ -13,6 +13,7 @@ from arcflow.llm import (
     byte_bpe,
     decision_list,
     language_id,
+    licences,
     packing,
     quality_classifier,
     shingle_join,
@@ -74,3 +75,7 @@ def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archive_pages(
         _table(spark, tables_dir, "pages"), output_path(spark, "web_archive", new_run_id()), captured
     )
+
+
+def licences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return licences.scan_licences(_table(spark, tables_dir, "documents"))

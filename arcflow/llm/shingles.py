@@ -40,7 +40,7 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def _word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_starts_and_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of each word of ``raw``. A word's polynomial is cut out
     of the running sum over all bytes."""
     edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
@@ -68,7 +68,7 @@ def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
 def _sets_of(texts: list[bytes]) -> Iterator[np.ndarray]:
     if not texts:
         return
-    starts, words = _word_hashes(np.frombuffer(b" ".join(texts) + b" ", np.uint8))
+    starts, words = word_starts_and_hashes(np.frombuffer(b" ".join(texts) + b" ", np.uint8))
     ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
     whole = np.full(max(0, len(words) - WIDTH + 1), WIDTH, np.uint64)
     for k in range(WIDTH):
