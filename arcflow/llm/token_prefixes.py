@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType
 from arcflow.llm.pieces import Remembered, SpecialSplitter, cut_before_spaces, library_tokenizer, read_tokenizer
 
 NEVER = 1 << 60
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 200_000
 
 
 class PrefixCounter:
