@@ -99,8 +99,9 @@ class ByteBpe:
         }
         self.special = SpecialSplitter(tokenizer_json)
         self.pre_tokenize = library_tokenizer(tokenizer_json).pre_tokenizer.pre_tokenize_str
-        self.ids_of = Remembered(self._encode_piece)
+        self.ids_of = Remembered(self._encode_piece, self._encode_word)
         of_symbol = byte_symbols()
+        self.id_of_byte = {b: vocab[c] for c, b in of_symbol.items()}
         self.bytes_of = {i: bytes(map(of_symbol.__getitem__, token)) for token, i in vocab.items()}
         self.bytes_of |= {i: token.encode() for token, i in self.special.ids.items()}
 
@@ -108,8 +109,11 @@ class ByteBpe:
         words = self.pre_tokenize(piece)
         if len(words) > 1:
             return b"".join([self.ids_of[piece[start:stop]] for _, (start, stop) in words])
-        ids = merge_word([self.vocab[c] for word, _ in words for c in word], self.merges)
-        return array("I", ids).tobytes()
+        return self._encode_word(piece)
+
+    def _encode_word(self, word: str) -> bytes:
+        symbols = [self.id_of_byte[b] for b in word.encode()]
+        return array("I", merge_word(symbols, self.merges)).tobytes()
 
     def encode(self, text: str) -> bytes:
         return encode_by_pieces(text, self.special, self.ids_of)

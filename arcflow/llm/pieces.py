@@ -14,8 +14,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers before it starts afresh (about 100 MB).
-MAX_REMEMBERED = 400_000
+#: Pieces that a worker remembers before it starts afresh (about 250 MB).
+MAX_REMEMBERED = 1_200_000
 
 #: White space other than a space or a line feed.
 RARE_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
@@ -23,6 +23,9 @@ RARE_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205
 )
 SPACE_PAIRS = ("  ", "\n\n", " \n", "\n ")
 LONG_SPACE = re.compile(r"\s{3}|\s\s\Z")
+#: A word of Latin letters with the marks after it: two words to every tokenizer
+#: used here, the first with the space before it.
+MARKED_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 SPACED = re.compile(r"\s\S*|\S+")
 
 
@@ -46,15 +49,24 @@ def cut_before_spaces(text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """piece -> make(piece), with at most ``limit`` entries; pieces of over
-    100 characters are made each time."""
+    """What each piece gives, with at most ``limit`` entries; pieces of over 100
+    characters are made each time. ``make_word`` is for a word of Latin letters,
+    with or without the space before it, ``make`` for any other piece."""
 
-    def __init__(self, make: Callable[[str], bytes], limit: int = MAX_REMEMBERED):
+    def __init__(
+        self, make: Callable[[str], bytes], make_word: Callable[[str], bytes] | None = None, limit: int = MAX_REMEMBERED
+    ):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.make_word, self.limit = make, make_word or make, limit
 
     def __missing__(self, piece: str) -> bytes:
-        made = self.make(piece)
+        found = MARKED_WORD.fullmatch(piece)
+        if not found:
+            made = self.make(piece)
+        elif found[2]:
+            made = self[found[1]] + self[found[2]]
+        else:
+            made = self.make_word(piece)
         if len(piece) <= 100:
             if len(self) >= self.limit:
                 self.clear()

@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from arcflow.llm.byte_bpe import byte_symbols
 from arcflow.llm.pieces import Remembered, SpecialSplitter, cut_before_spaces, library_tokenizer, read_tokenizer
 
 NEVER = 1 << 60
@@ -37,6 +39,9 @@ class PrefixCounter:
         self.end = model.get("end_of_word_suffix") or ""
         self.vocab = model["vocab"]
         self.longest = max(len(t.removesuffix(self.end)) for t in self.vocab)
+        #: Tokens that end a word, by their text without the mark of an end.
+        self.whole = {t.removesuffix(self.end): t for t in self.vocab if t.endswith(self.end)}
+        self.symbol_of = {b: c for c, b in byte_symbols().items()}
         self.rank = {(a, b): r for r, (a, b) in enumerate(model["merges"])}
         self.parts = {a + b: (a, b) for a, b in self.rank}
         self.kept_apart: dict[tuple[str, str], bool] = {}
@@ -44,7 +49,7 @@ class PrefixCounter:
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         self.special = SpecialSplitter(tokenizer_json)
-        self.steps_of = Remembered(self._piece_steps)
+        self.steps_of = Remembered(self._piece_steps, self._word_steps)
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """The symbols that stand at one edge of ``token`` while it is merged,
@@ -83,45 +88,53 @@ class PrefixCounter:
     def word_counts(self, word: str) -> list[int]:
         """Token counts of word[:1], word[:2], ... each taken as a whole word;
         ``word`` in the vocabulary's own symbols."""
-        vocab, apart, end = self.vocab, self.apart, self.end
+        whole, inside, known, apart = self.whole, self.vocab, self.kept_apart, self.apart
         last, count, counts = [""], [0], []
         for j in range(1, len(word) + 1):
             inner = closed = 0
             for i in range(j - 1, max(0, j - self.longest) - 1, -1):
                 token = word[i:j]
-                if not inner and token in vocab and (not i or apart(last[i], token)):
-                    last.append(token)
-                    inner = count[i] + 1
-                if not closed and token + end in vocab and (not i or apart(last[i], token + end)):
-                    closed = count[i] + 1
+                if not inner and token in inside:
+                    pair = last[i], token
+                    if not i or (known[pair] if pair in known else apart(*pair)):
+                        last.append(token)
+                        inner = count[i] + 1
+                if not closed and (ending := whole.get(token)):
+                    pair = last[i], ending
+                    if not i or (known[pair] if pair in known else apart(*pair)):
+                        closed = count[i] + 1
                 if closed and inner:
                     break
             count.append(inner)
             counts.append(closed)
         return counts
 
+    def _word_steps(self, word: str) -> bytes:
+        """Steps of a word of Latin letters, with or without a space."""
+        letters = word.lstrip(" ").lower()
+        symbols = letters if letters.isascii() else "".join(map(self.symbol_of.__getitem__, letters.encode()))
+        counts = [0] * (len(word) - len(letters)) + self._at_characters(letters, symbols)
+        return array("h", map(sub, counts, [0, *counts])).tobytes()
+
     def _piece_steps(self, piece: str) -> bytes:
-        if piece.isascii() and piece[1:].isalpha() and piece[0] in " \n":
-            counts = [0, *self.word_counts(piece[1:].lower())]
-        else:
-            text = self.normalize(piece)
-            words = self.pre_tokenize(text)
-            if len(words) > 1:
-                # White space has no token, and so changes no count.
-                out, at = [], 0
-                for _, (start, stop) in words:
-                    out += [bytes(2 * (start - at)), self.steps_of[text[start:stop]]]
-                    at = stop
-                return b"".join([*out, bytes(2 * (len(text) - at))])
-            counts = [0] * len(text)
-            for word, (start, stop) in words:
-                if text[start] == "'" and 1 < stop - start < 4:
-                    # A contraction that is cut short is no contraction.
-                    own = [self._count(text[start:k]) for k in range(start + 1, stop + 1)]
-                else:
-                    own = self._at_characters(text[start:stop], word)
-                counts[start:] = own + own[-1:] * (len(text) - stop)
-        return array("h", [b - a for a, b in zip([0, *counts], counts)]).tobytes()
+        text = self.normalize(piece)
+        words = self.pre_tokenize(text)
+        if len(words) > 1:
+            # White space has no token, and so changes no count.
+            out, at = [], 0
+            for _, (start, stop) in words:
+                out += [bytes(2 * (start - at)), self.steps_of[text[start:stop]]]
+                at = stop
+            return b"".join([*out, bytes(2 * (len(text) - at))])
+        counts = [0] * len(text)
+        for word, (start, stop) in words:
+            if text[start] == "'" and 1 < stop - start < 4:
+                # A contraction that is cut short is no contraction.
+                own = [self._count(text[start:k]) for k in range(start + 1, stop + 1)]
+            else:
+                own = self._at_characters(text[start:stop], word)
+            counts[start:] = own + own[-1:] * (len(text) - stop)
+        return array("h", map(sub, counts, [0, *counts])).tobytes()
 
     def _at_characters(self, text: str, word: str) -> list[int]:
         """Counts after each character of ``text``, whose bytes are the symbols
