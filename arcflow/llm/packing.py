@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences of fixed length.
 
-Documents are dealt to partitions of bounded size and packed there by best-fit
+Documents are dealt to partitions of bounded size, evenly by length, and packed there by best-fit
 decreasing. Dual feasible functions give a lower bound on the sequences that a
 partition's documents need. A partition that meets its bound is certified and
 done; from the others the emptiest sequences are taken apart, and their
@@ -139,7 +139,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, per_partition: int = PI
     full = rows.where(F.col("length") == capacity).select(
         "*", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    todo, done, turn = rows.where(F.col("length") < capacity), [full], 0
+    todo, done = rows.where(F.col("length") < capacity), [full]
     schema = todo.schema.add("sequence_id", "long").add("offset", "long").add("packed", "boolean")
     while n := todo.count():
         parts = -(-n // per_partition)
@@ -158,10 +158,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, per_partition: int = PI
                 packed[np.argsort(free, kind="stable")[len(free) - n_open :]] = False
             return part.assign(sequence_id=first[bins], offset=offsets, packed=packed[bins])
 
-        dealt = todo.withColumn("part", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(parts)))
+        # Neighbours in length go to different parts, so that each part has the
+        # mix of lengths of the whole and none is short of small documents.
+        ordered = todo.repartitionByRange("length", "row").sortWithinPartitions("length", "row")
+        dealt = ordered.withColumn("part", F.monotonically_increasing_id() % parts)
         packed = dealt.groupBy("part").applyInPandas(pack, schema).checkpoint()
         done.append(packed.where("packed").drop("packed"))
-        todo, turn = packed.where("not packed").drop("packed", "sequence_id", "offset"), turn + 1
+        todo = packed.where("not packed").drop("packed", "sequence_id", "offset")
     result = done[0]
     for more in done[1:]:
         result = result.unionByName(more)

@@ -120,7 +120,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
         for label, e in zip(labels, embeddings, strict=True):
             x = np.array([] if e is None else e, np.float64)
             good = not pd.isna(label) and np.isfinite(x).all() and x.any()
-            out.append(hashlib.blake2b(f"{label} ".encode() + x.tobytes(), digest_size=16).digest() if good else None)
+            out.append(hashlib.blake2b(f"{int(label)} ".encode() + x.tobytes(), digest_size=16).digest() if good else None)
         return pd.Series(out, dtype=object)
 
     return vectors.select("vec_id", "label", "embedding", digest("label", "embedding").alias("digest"))
