@@ -14,8 +14,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers before it starts afresh (about 250 MB).
-MAX_REMEMBERED = 1_200_000
+#: Pieces that a worker remembers as new, and as many older ones (about 70 MB).
+MAX_REMEMBERED = 150_000
 
 #: White space other than a space or a line feed.
 RARE_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
@@ -49,8 +49,9 @@ def cut_before_spaces(text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """What each piece gives, with at most ``limit`` entries; pieces of over 100
-    characters are made each time. ``make_word`` is for a word of Latin letters,
+    """What each piece gives. Once ``limit`` pieces are known they become the old
+    ones, which are forgotten at the next such turn unless they were asked for.
+    Pieces of over 100 characters are made each time. ``make_word`` is for a word of Latin letters,
     with or without the space before it, ``make`` for any other piece."""
 
     def __init__(
@@ -58,17 +59,20 @@ class Remembered(dict):
     ):
         super().__init__()
         self.make, self.make_word, self.limit = make, make_word or make, limit
+        self.old: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        found = MARKED_WORD.fullmatch(piece)
-        if not found:
-            made = self.make(piece)
-        elif found[2]:
-            made = self[found[1]] + self[found[2]]
-        else:
-            made = self.make_word(piece)
+        if (made := self.old.get(piece)) is None:
+            found = MARKED_WORD.fullmatch(piece)
+            if not found:
+                made = self.make(piece)
+            elif found[2]:
+                made = self[found[1]] + self[found[2]]
+            else:
+                made = self.make_word(piece)
         if len(piece) <= 100:
             if len(self) >= self.limit:
+                self.old = dict(self)
                 self.clear()
             self[piece] = made
         return made
