@@ -195,14 +195,13 @@ FROM r GROUP BY road HAVING COUNT(*) = 2
 """
 
 
-def direction_balance_listed(readings: DataFrame, pairs: DataFrame, max_pairs: int = 1_000_000) -> DataFrame:
+def direction_balance_listed(readings: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(road, name_a, name_b, flow_a, flow_b, ratio)`` for each distinct
     listed pair: flow totals of the two names (null for a name without a
     flow) and smaller / larger, null when either is null or the larger is 0.
 
-    Only the listed names are aggregated: a semi join against the pair names,
-    broadcast after checking their number, runs before the shuffle."""
-    from arcflow.operators.joins import bounded_broadcast
+    Only the listed names are aggregated: a semi join against the pair names
+    runs before the aggregate's shuffle."""
 
     distinct_pairs = pairs.select("road", "name_a", "name_b").distinct()
     # One row per (pair, side): a single aggregate and a single join serve
@@ -215,7 +214,7 @@ def direction_balance_listed(readings: DataFrame, pairs: DataFrame, max_pairs: i
         )).alias("s"),
     ).select("road", "name_a", "name_b", "s.side", "s.name")
     listed = sides.select("name").distinct()
-    wanted = readings.join(bounded_broadcast(listed, max_pairs * 2), "name", "left_semi")
+    wanted = readings.join(listed, "name", "left_semi")
     totals = name_totals(wanted, keep_empty=True).select("name", "total_flow")
     joined = sides.join(totals, "name", "left")
     out = joined.groupBy("road", "name_a", "name_b").agg(
@@ -262,7 +261,7 @@ SELECT name,
   COUNT(*) FILTER (WHERE {int_sql('state')} = 2)::BIGINT AS n_dense,
   COUNT(*) FILTER (WHERE {int_sql('state')} = 3)::BIGINT AS n_saturated,
   'Inconnu : ' || n_unknown || ' / Fluide : ' || n_fluid || ' / Dense : ' || n_dense
-    || ' / Satur' || chr(233) || ' : ' || n_saturated AS summary
+    || ' / Saturé : ' || n_saturated AS summary
 FROM arc_readings WHERE {NAMED} GROUP BY name
 """
 

@@ -36,7 +36,7 @@ def sensor_uptime(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 SENSOR_UPTIME_SQL = """
 WITH t AS (
   SELECT arc_id,
-         CASE WHEN regexp_full_match(day, '[0-9]{2}-[0-9]{2}') AND regexp_full_match(minute, '[0-9]{2}-[0-9]{2}')
+         CASE WHEN regexp_full_match(day, '[0-9]{2}-[0-9]{2}') AND regexp_full_match(minute, '([01][0-9]|2[0-3])-[0-5][0-9]')
               THEN TRY_CAST(('2031-' || day || ' ' || replace(minute, '-', ':') || ':00') AS TIMESTAMP) END AS ts
   FROM arc_readings
 ), v AS (SELECT * FROM t WHERE ts IS NOT NULL),
@@ -54,7 +54,7 @@ def hourly_flow_profile(readings: DataFrame) -> DataFrame:
     hour."""
     rows = named(readings).select(
         "day", F.substring("minute", 1, 2).alias("hour"), int32_value("flow").alias("flow_num")
-    ).where(F.col("flow_num").isNotNull() & F.col("minute").rlike("^[0-9]{2}-[0-9]{2}$"))
+    ).where(F.col("flow_num").isNotNull() & F.col("minute").rlike("^([01][0-9]|2[0-3])-[0-5][0-9]$"))
     per_day = rows.groupBy("hour", "day").agg(F.sum("flow_num").alias("f"))
     return per_day.groupBy("hour").agg(
         F.count(F.lit(1)).alias("n_days"),
@@ -68,7 +68,7 @@ WITH r AS (
   SELECT day, substr(minute, 1, 2) AS hour,
          TRY_CAST(NULLIF(regexp_extract(flow, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS INTEGER) AS f
   FROM arc_readings
-  WHERE name IS NOT NULL AND name <> '' AND regexp_full_match(minute, '[0-9]{2}-[0-9]{2}')
+  WHERE name IS NOT NULL AND name <> '' AND regexp_full_match(minute, '([01][0-9]|2[0-3])-[0-5][0-9]')
 ), d AS (SELECT hour, day, SUM(f) AS f FROM r WHERE f IS NOT NULL GROUP BY hour, day)
 SELECT hour, COUNT(*)::BIGINT AS n_days, SUM(f)::BIGINT AS total_flow, AVG(f)::DOUBLE AS mean_daily_flow
 FROM d GROUP BY hour
@@ -79,21 +79,19 @@ def state_transitions(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     """``(name, from_state, to_state, n)``: per name, how often a sensor went
     from one known state to another between consecutive collection times.
     A sensor's readings at one time (a snapshot saved twice) count once, with
-    the highest state; unknown and invalid states are skipped. A sensor's
+    the highest state. An unknown or invalid state in between is no change. A sensor's
     changes count under its name (the greatest, should its rows disagree).
 
     The ordered pass is partitioned by sensor id and runs on one row per
     sensor and time, reduced by a partial aggregate before the shuffle. Names
     join in only after the changes are counted per sensor, so the large
     aggregates carry numbers, not texts."""
-    known = named(readings).select("arc_id", "day", "minute", int32_value("state").alias("s")).where(
-        F.col("s").between(1, 3)
-    )
-    rows = with_snapshot_ts(known, year, "ts").where(F.col("ts").isNotNull())
-    per_time = rows.groupBy("arc_id", "ts").agg(F.max("s").alias("s"))
+    state = int32_value("state")
+    rows = with_snapshot_ts(named(readings), year, "ts").where(F.col("ts").isNotNull())
+    per_time = rows.groupBy("arc_id", "ts").agg(F.max(F.when(state.between(1, 3), state).otherwise(0)).alias("s"))
     w = Window.partitionBy("arc_id").orderBy("ts")
     steps = per_time.withColumn("prev", F.lag("s").over(w)).where(
-        F.col("prev").isNotNull() & (F.col("prev") != F.col("s"))
+        (F.col("prev") > 0) & (F.col("s") > 0) & (F.col("prev") != F.col("s"))
     )
     per_arc = steps.groupBy("arc_id", F.col("prev").alias("from_state"), F.col("s").alias("to_state")).agg(
         F.count(F.lit(1)).alias("n")
@@ -168,3 +166,40 @@ WITH r AS (
 SELECT a.arc_id, n.name, a.n_flows, a.flow FROM a LEFT JOIN n ON a.arc_id = n.arc_id
 WHERE a.n_flows >= 20 AND a.lo = a.flow
 """
+
+
+def congestion_episodes(readings: DataFrame, gap_s: int = 600, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``(arc_id, start_ts, end_ts, n_times, n_saturated)`` per traffic jam: a
+    longest run of a sensor's successive times that are all dense or saturated
+    and lie at most ``gap_s`` seconds apart. At a time with several readings the
+    highest known state counts; a fluid or unknown one ends the jam."""
+    state = int32_value("state")
+    rows = with_snapshot_ts(readings.select("arc_id", "state", "day", "minute"), year, "ts")
+    per_time = rows.where("ts IS NOT NULL").groupBy("arc_id", "ts").agg(
+        F.max(F.when(state.between(1, 3), state).otherwise(0)).alias("s")
+    )
+    w = Window.partitionBy("arc_id").orderBy("ts")
+    late = F.col("ts") > F.lag("ts").over(w) + F.make_dt_interval(secs=F.lit(gap_s))
+    starts = F.coalesce((F.lag("s").over(w) < 2) | late, F.lit(True))
+    runs = per_time.withColumn("_new", starts).where("s >= 2").withColumn("_run", F.count_if("_new").over(w))
+    return runs.groupBy("arc_id", "_run").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("n_times"),
+        F.count_if(F.col("s") == 3).alias("n_saturated"),
+    ).drop("_run")
+
+
+def exceptional_traffic(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``(name, day, hour, mean_flow, usual_flow, n_days, ratio)``: the mean flow
+    of a place in an hour against the median of that hour over its days, to show
+    events. The ratio is null where the usual flow is 0."""
+    rows = with_snapshot_ts(named(readings), year, "ts").withColumn("f", int32_value("flow"))
+    per_hour = rows.where("ts IS NOT NULL AND f IS NOT NULL").groupBy("name", "day", F.hour("ts").alias("hour")).agg(
+        F.avg("f").alias("mean_flow")
+    )
+    usual = per_hour.groupBy("name", "hour").agg(F.median("mean_flow").alias("usual_flow"), F.count("*").alias("n_days"))
+    return per_hour.join(usual, ["name", "hour"]).select(
+        "name", "day", "hour", "mean_flow", "usual_flow", "n_days",
+        (F.col("mean_flow") / F.nullif("usual_flow", F.lit(0.0))).alias("ratio"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arcflow.operators.joins import bounded_broadcast, catalog_names
+from arcflow.operators.joins import catalog_names
 
 
 def catalog_last_wins(catalog: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ WHERE arc_id NOT IN (SELECT arc_id FROM arc_readings WHERE arc_id IS NOT NULL)
 def unknown_arc_ids(arcs: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(file_name, pos, arc_id)`` for sensor elements whose id is missing or
     matches no catalog id as exact text (``'042'`` is not ``'42'``)."""
-    ids = bounded_broadcast(catalog.select("arc_id").distinct())
+    ids = catalog.select("arc_id").distinct()
     return arcs.join(ids, arcs["ident"] == ids["arc_id"], "left_anti").select(
         "file_name", "pos", F.col("ident").alias("arc_id")
     )

@@ -44,7 +44,7 @@ def dataset_coverage(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
     prev = F.when(F.col("ts").isNotNull(), F.lag("ts").over(Window.orderBy(F.asc_nulls_first("ts"))))
     gaps = times.withColumn("gap", _seconds_between(prev, F.col("ts")))
     return gaps.agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count("ts").alias("n_snapshots"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),

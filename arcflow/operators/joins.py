@@ -1,8 +1,7 @@
-"""Join helpers.
+"""The catalog's current names, the small side of most joins.
 
-A side is broadcast only after its row count has been checked against a
-limit; above the limit the join is left to Spark's shuffle join (and to
-adaptive execution, which can still switch strategy at run time).
+Joins are left to Spark, which broadcasts a side by its size in bytes and can
+still change its choice at run time.
 """
 
 from __future__ import annotations
@@ -10,16 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a side that may be broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows; the
-    check reads at most ``max_rows + 1`` rows. Otherwise ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def catalog_names(catalog: DataFrame) -> DataFrame:
     """``(arc_id, name)``: one current name per id, the entry with the

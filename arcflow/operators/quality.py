@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcflow.functions import decimal_value, int32_value, snapshot_timestamp, strict_int32_value
-from arcflow.operators.joins import bounded_broadcast
 from arcflow.operators.sqltext import int_sql, ts_sql
 from arcflow.schema import DEFAULT_YEAR, READING_COLUMNS
 
@@ -52,13 +51,9 @@ def required_fields_filter_sql(columns=("name", "flow")) -> str:
 
 
 def with_snapshot_ts(readings: DataFrame, year: int = DEFAULT_YEAR, name: str = "_ts") -> DataFrame:
-    """Adds the collection time of each row. The time is computed once per
-    distinct (day, minute) pair, a table bounded by the minutes of the
-    collection span, and looked up with a join (broadcast after its size is
-    checked); rows without a day or minute get null."""
-    pairs = readings.select("day", "minute").distinct()
-    times = pairs.withColumn(name, snapshot_timestamp("day", "minute", year))
-    return readings.join(bounded_broadcast(times), ["day", "minute"], "left")
+    """Adds the collection time of each row, null without a valid day and
+    minute."""
+    return readings.withColumn(name, snapshot_timestamp("day", "minute", year))
 
 
 def invalid_readings(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -144,11 +139,19 @@ def unparsable_measures(readings: DataFrame) -> DataFrame:
     return readings.where(bad_state | bad_flow).select(*READING_COLUMNS)
 
 
-def short_row_filter(lines: DataFrame, min_fields: int, column: str = "value") -> DataFrame:
-    """Raw comma-separated lines with at least ``min_fields`` fields, trailing
-    empty fields not counted (a line ``a,b,,`` has two). Each analysis of the
-    flat file needs a different minimum: 3 for state counts, 6 for total
+def short_row_filter(lines: DataFrame, min_fields: int = 3, column: str = "line") -> DataFrame:
+    """Raw comma-separated lines with at least ``min_fields`` fields, and that
+    number as ``n_fields``. Trailing empty fields are not counted (a line
+    ``a,b,,`` has two), and a line of commas alone has none. Each analysis of
+    the flat file needs a different minimum: 3 for state counts, 6 for total
     flow, 11 for daily flow and 12 for the per-minute mean."""
-    text = F.regexp_replace(F.col(column), ",+$", "")
+    text = F.rtrim(F.col(column), F.lit(","))
     n_fields = F.when(text == "", F.lit(0)).otherwise(F.size(F.split(text, ",")))
-    return lines.where(n_fields >= min_fields)
+    return lines.withColumn("n_fields", n_fields).where(F.col("n_fields") >= max(1, min_fields))
+
+
+SHORT_ROW_FILTER_SQL = """
+SELECT line_id, line, (1 + length(t) - length(replace(t, ',', '')))::INTEGER AS n_fields
+FROM (SELECT line_id, line, rtrim(line, ',') AS t FROM flat_lines)
+WHERE t <> '' AND 1 + length(t) - length(replace(t, ',', '')) >= 3
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from arcflow.operators import quality as qual
 from arcflow.operators.catalog import unknown_arc_ids
 from arcflow.operators.files import arcs_to_readings
-from arcflow.operators.joins import bounded_broadcast, catalog_names
+from arcflow.operators.joins import catalog_names
 from arcflow.plans.jobs import _store, catalog, feed, job_dir, job_home, readings
 from arcflow.session import checkpoint_dir, mark_done
 from arcflow.schema import DEFAULT_PREFIX, DEFAULT_YEAR
@@ -27,7 +27,7 @@ from arcflow.sources import read_readings, scan_snapshots, snapshot_files
 
 
 def convert_landed_files(
-    files: DataFrame, catalog_df: DataFrame, out: str, prefix: str = DEFAULT_PREFIX, n_files: int = 4
+    files: DataFrame, catalog_df: DataFrame, out: str, prefix: str = DEFAULT_PREFIX, n_files: int | None = None
 ) -> dict[str, DataFrame]:
     """Converts landed files into readings under ``out``:
 
@@ -181,7 +181,7 @@ def append_new_snapshots(
     names = names.checkpoint(eager=True)
     if names.limit(1).count() == 0:
         return read_appended(spark, target)
-    pending = snapshots.join(bounded_broadcast(names), "file_name", "left_semi").select("file_name", "body")
+    pending = snapshots.join(names, "file_name", "left_semi").select("file_name", "body")
     run_id = uuid.uuid4().hex
     arcs = scan_snapshots(pending).where(F.col("pos").isNotNull())
     rows = arcs_to_readings(arcs, catalog_names(catalog_df))

@@ -360,6 +360,19 @@ def state_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.state_transitions(readings(spark, tables_dir))
 
 
+def congestion_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.congestion_episodes(readings(spark, tables_dir))
+
+
+def exceptional_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.exceptional_traffic(readings(spark, tables_dir))
+
+
+def short_row_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = spark.read.parquet(table_path(tables_dir, "flat_lines")).select("line_id", "line")
+    return qual.short_row_filter(lines)
+
+
 def daily_state_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.daily_state_mix(readings(spark, tables_dir))
 

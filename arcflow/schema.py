@@ -54,12 +54,12 @@ _ARC_STRUCT = T.StructType([T.StructField("_" + a, T.StringType()) for a in ARC_
 
 # Schema of one snapshot document read with from_xml. TableDonneesArcs is an
 # array so that a document with several tables keeps all of them.
+_ARC_TABLES = T.ArrayType(T.StructType([T.StructField("ARC", T.ArrayType(_ARC_STRUCT))]))
+
+# A snapshot file within one outer element.
 SNAPSHOT_XML_SCHEMA = T.StructType(
     [
-        T.StructField(
-            "TableDonneesArcs",
-            T.ArrayType(T.StructType([T.StructField("ARC", T.ArrayType(_ARC_STRUCT))])),
-        ),
+        T.StructField("donnees", T.ArrayType(T.StructType([T.StructField("TableDonneesArcs", _ARC_TABLES)]))),
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )

@@ -49,13 +49,13 @@ def daily_result_scan(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(day.alias("day"), name.alias("name"), total.cast("bigint").alias("daily_flow"))
 
 
-def csv_compaction_sink(readings: DataFrame, path: str, n_files: int = 4, mode: str = "errorifexists") -> None:
+def csv_compaction_sink(readings: DataFrame, path: str, n_files: int | None = 4, mode: str = "errorifexists") -> None:
     """Compacts readings into ``n_files`` headerless twelve-field CSV files at
     ``path`` (choose ``n_files`` for files of a few hundred MB at large
-    sizes). Values survive a read with
+    sizes), or into one per task if it is None. Values survive a read with
     :func:`arcflow.sources.read_readings` unchanged: commas, quotes, bars,
     outer spaces, non-ASCII text, null and ``''``."""
-    writer = readings.repartition(n_files).write.mode(mode)
+    writer = (readings.repartition(n_files) if n_files else readings).write.mode(mode)
     for k, v in CSV_OPTIONS.items():
         if k not in ("multiLine",):
             writer = writer.option(k, v)

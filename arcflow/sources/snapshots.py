@@ -23,9 +23,19 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# Name of the root element: the first start tag after the XML declaration,
-# processing instructions, comments and a document type declaration.
-_ROOT_TAG = r"^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<([^\s/>!?]+)"
+# Byte order mark, declaration, comments, processing instructions and document
+# type before the root element; each may span lines.
+_PROLOG = (
+    r"^\uFEFF?\s*(?:<\?(?s:.*?)\?>\s*|<!--(?s:.*?)-->\s*|<!DOCTYPE[^\[>]*(?:\[[^\]]*\]\s*)?>\s*)*"
+)
+_ROOT_TAG = r"^<([^\s/>!?]+)"
+
+# XML names count as they are written, but columns match in any case: elements
+# and attributes that differ from the expected ones in case alone are renamed.
+_ELEMENTS = "donnees|TableDonneesArcs|ARC"
+_OTHER_ELEMENT = rf"(</?)(?!(?:{_ELEMENTS})[\s/>])((?i:{_ELEMENTS})[\s/>])"
+_ATTRIBUTES = "|".join(ARC_ATTRIBUTES)
+_OTHER_ATTRIBUTE = rf"(\s)(?!(?:{_ATTRIBUTES})\s*=)((?i:{_ATTRIBUTES})\s*=)"
 
 # White space, comments and processing instructions up to the end of a body.
 _MISC_TAIL = r"\s*(?:<!--(?s:.*?)-->\s*|<\?(?s:.*?)\?>\s*)*$"
@@ -57,52 +67,35 @@ def read_landing_folder(spark: SparkSession, folder: str, prefix: str = DEFAULT_
     )
 
 
-def spread_for_parsing(files: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound, so a batch of files read as fewer splits than the
-    cluster has cores (a table stored as one large row group, say) is dealt
-    round-robin over the cores first. Inputs that already come in enough
-    splits, and streams, are left as they are."""
-    if files.isStreaming:
-        return files
-    try:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        splits = files.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the cluster's partition count (remote
-        # clients) keep the input as it is.
-        return files
-    return files.repartition(cores) if splits < cores else files
-
-
-def parse_snapshot_bodies(files: DataFrame) -> DataFrame:
+def parse_snapshot_bodies(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Adds ``doc`` (the parsed document), ``root`` (root element name) and
-    ``well_formed`` to rows carrying a ``body``."""
-    files = spread_for_parsing(files)
-    body = F.col("body")
-    doc = F.from_xml(body, SNAPSHOT_XML_SCHEMA, XML_OPTIONS)
-    root = F.nullif(F.regexp_extract(body, _ROOT_TAG, 1), F.lit(""))
+    ``well_formed`` to rows carrying a ``body``. Parsing takes more time than
+    reading: ``partitions`` deals out files that are stored in few splits."""
+    files = files.repartition(partitions) if partitions else files
+    files = files.withColumn("_rest", F.regexp_replace("body", _PROLOG, ""))
+    exact = F.regexp_replace(F.regexp_replace("_rest", _OTHER_ELEMENT, "$1other-$2"), _OTHER_ATTRIBUTE, "$1other-$2")
+    # The parser stops at the end of its root element. In one more element it
+    # reads everything, and reports what is left open or closed twice.
+    doc = F.from_xml(F.concat(F.lit("<file>"), exact, F.lit("</file>")), SNAPSHOT_XML_SCHEMA, XML_OPTIONS)
     # The parse is produced by a generator (one row in, one row out): a
     # filter on its result then stays above it, instead of being pushed down
     # with a copy of the parse inlined wherever its result is used.
-    parsed = files.select("*", F.inline(F.array(F.struct(doc.alias("doc")))))
-    # The parser stops at the end of the root element, so what follows it is
-    # checked here: only white space, comments and processing instructions.
+    parsed = files.select("*", F.inline(F.array(F.struct(doc.alias("doc"))))).withColumn(
+        "root", F.nullif(F.regexp_extract("_rest", _ROOT_TAG, 1), F.lit(""))
+    )
+    # One root, and after it only white space, comments and instructions.
     closed_root = F.concat(F.lit(r"</\Q"), F.col("root"), F.lit(r"\E\s*>" + _MISC_TAIL))
     self_closed = F.concat(F.lit(r"<\Q"), F.col("root"), F.lit(r"\E(?:\s[^>]*)?/>" + _MISC_TAIL))
-    tail_ok = F.regexp_like(body, closed_root) | F.regexp_like(body, self_closed)
-    return (
-        parsed.withColumn("root", root)
-        .withColumn(
-            "well_formed",
-            F.col("doc._corrupt_record").isNull() & F.col("root").isNotNull() & tail_ok,
-        )
-    )
+    tail_ok = F.regexp_like("_rest", closed_root) | F.regexp_like("_rest", self_closed)
+    one_root = F.coalesce(F.size("doc.donnees"), F.lit(0)) <= 1
+    well_formed = F.col("doc._corrupt_record").isNull() & F.col("root").isNotNull() & tail_ok & one_root
+    return parsed.withColumn("well_formed", well_formed).drop("_rest")
 
 
 def _arc_tables(parsed: DataFrame) -> Column:
     """The TableDonneesArcs of a well-formed donnees document, else empty."""
     return F.when(
-        F.col("well_formed") & (F.col("root") == "donnees"), F.col("doc.TableDonneesArcs")
+        F.col("well_formed") & (F.col("root") == "donnees"), F.get("doc.donnees", F.lit(0))["TableDonneesArcs"]
     )
 
 

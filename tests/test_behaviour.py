@@ -6,9 +6,10 @@ from __future__ import annotations
 import collections
 from datetime import datetime
 
+import duckdb
 import pytest
 
-from arcflow.operators import behaviour
+from arcflow.operators import behaviour, quality
 from arcflow.plans import jobs
 from tests import brute
 from tests.conftest import assert_matches_sql
@@ -53,13 +54,50 @@ def test_state_transitions(spark, folder):
             names[r["arc_id"]] = max(names[r["arc_id"]], r["name"])
         s = brute.int32(r["state"])
         ts = _ts(r["day"], r["minute"]) if r["day"] and r["minute"] and len(r["day"]) == 5 and len(r["minute"]) == 5 else None
-        if not r["name"] or ts is None or s is None or not 1 <= s <= 3:
+        if not r["name"] or ts is None:
             continue
+        s = s if s is not None and 1 <= s <= 3 else 0
         per[r["arc_id"]][ts] = max(per[r["arc_id"]].get(ts, 0), s)
     want = collections.Counter()
     for arc, states in per.items():
         seq = [states[t] for t in sorted(states)]
         for a, b in zip(seq, seq[1:]):
-            if a != b:
+            if a != b and a and b:
                 want[(names[arc], a, b)] += 1
     assert got == dict(want)
+
+
+def _readings(spark, rows):
+    columns = "arc_id string, name string, state string, flow string, day string, minute string"
+    return spark.createDataFrame(rows, columns)
+
+
+def test_unknown_states_between_two_known_ones_are_no_change(spark):
+    times = ["08-00", "08-03", "08-06", "08-09"]
+    rows = [("1", "a", s, "1", "10-14", m) for s, m in zip(["1", "0", "3", "2"], times)]
+    found = [tuple(r) for r in behaviour.state_transitions(_readings(spark, rows)).collect()]
+    assert found == [("a", 3, 2, 1)]
+
+
+def test_congestion_episodes_by_hand(spark):
+    states = [("08-00", "2"), ("08-03", "3"), ("08-03", "1"), ("08-06", "1"), ("08-09", " 3 "), ("08-30", "2"), ("ml", "3")]
+    rows = [("1", None, s, "1", "10-14", m) for m, s in states]
+    found = behaviour.congestion_episodes(_readings(spark, rows + rows[:1])).orderBy("start_ts").collect()
+    clock = lambda t: t.strftime("%H-%M")
+    assert [(clock(r.start_ts), clock(r.end_ts), r.n_times, r.n_saturated) for r in found] == [
+        ("08-00", "08-03", 2, 1), ("08-09", "08-09", 1, 1), ("08-30", "08-30", 1, 0),
+    ]
+
+
+def test_exceptional_traffic_by_hand(spark):
+    flows = [("10-14", "08-00", "2"), ("10-14", "08-30", "4"), ("10-15", "08-00", "9"), ("10-15", "09-00", "0"), ("10-15", "25-00", "7")]
+    rows = [("1", "a", "1", f, d, m) for d, m, f in flows] + [("1", "", "1", "5", "10-14", "08-00"), ("1", "a", "1", "x", "10-16", "08-00")]
+    found = sorted(tuple(r) for r in behaviour.exceptional_traffic(_readings(spark, rows)).collect())
+    assert found == [("a", "10-14", 8, 3.0, 6.0, 2, 0.5), ("a", "10-15", 8, 9.0, 6.0, 2, 1.5), ("a", "10-15", 9, 0.0, 0.0, 1, None)]
+
+
+def test_short_row_filter_matches_sql(spark, sf_dir):
+    found = {tuple(r) for r in jobs.short_row_filter_job(spark, sf_dir).collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW flat_lines AS FROM read_parquet('{sf_dir}/flat_lines.parquet')")
+    assert found == set(con.execute(quality.SHORT_ROW_FILTER_SQL).fetchall())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from arcflow.operators import files
 from arcflow.operators.catalog import unknown_arc_ids
 from arcflow.plans import ingest, jobs
+from arcflow.sources import scan_snapshots
 from tests import brute
 
 
@@ -144,3 +145,26 @@ def test_conversion_side_reports(spark, folder):
     assert bad == {tuple(r) for r in jobs.bad_snapshot_report_job(spark, folder).collect()}
     unknown = collections.Counter(tuple(r) for r in tables["unknown_ids"].collect())
     assert unknown == collections.Counter(tuple(r) for r in jobs.unknown_arc_ids_job(spark, folder).collect())
+
+
+def test_well_formed_bodies_are_told_apart(spark):
+    """Bodies made up for the test, deliberately damaged or unusual."""
+    one = '<donnees><TableDonneesArcs><ARC Ident="1" Etat="2"/></TableDonneesArcs></donnees>'
+    cases = {
+        "plain": (one, None, 1),
+        "twice": (one + one, "malformed", 0),
+        "closed_again": (one + "junk</donnees>", "malformed", 0),
+        "comment": (f"<?xml version='1.0'?>\n<!-- a\nb -->\n<?x a\nb?>{one}", None, 1),
+        "mark": ("\ufeff" + one, None, 1),
+        "doctype": (f"<!DOCTYPE donnees [\n<!ELEMENT donnees ANY>\n]>\n{one}", None, 1),
+        "element_case": ('<donnees><tabledonneesarcs><arc ident="1"/></tabledonneesarcs></donnees>', "no_snapshot", 0),
+        "attribute_case": (one.replace("Ident", "ident"), None, 1),
+    }
+    files = spark.createDataFrame([(k, v[0]) for k, v in cases.items()], "file_name string, body string")
+    rows = scan_snapshots(files).collect()
+    for name, (_, reason, n) in cases.items():
+        own = [r for r in rows if r["file_name"] == name]
+        assert [r["reason"] for r in own] == [reason], name
+        assert sum(r["pos"] is not None for r in own) == n, name
+    idents = {r["file_name"]: r["ident"] for r in rows}
+    assert idents["plain"] == "1" and idents["attribute_case"] is None

@@ -58,6 +58,6 @@ def test_landing_folder_stream_restarts_without_duplicates(spark):
 
 def test_short_row_filter(spark):
     lines = spark.createDataFrame([("a,b,c,d,e,f",), ("a,b,c,,,",), ("a,b,,d",), ("",), (",,,",)], "value string")
-    assert [r.value for r in short_row_filter(lines, 3).collect()] == ["a,b,c,d,e,f", "a,b,c,,,", "a,b,,d"]
-    assert [r.value for r in short_row_filter(lines, 6).collect()] == ["a,b,c,d,e,f"]
-    assert short_row_filter(lines.where(F.lit(False)), 1).count() == 0
+    assert [r.value for r in short_row_filter(lines, 3, "value").collect()] == ["a,b,c,d,e,f", "a,b,c,,,", "a,b,,d"]
+    assert [r.value for r in short_row_filter(lines, 6, "value").collect()] == ["a,b,c,d,e,f"]
+    assert short_row_filter(lines.where(F.lit(False)), 1, "value").count() == 0
