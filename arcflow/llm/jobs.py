@@ -24,7 +24,18 @@ from arcflow.llm import (
 from arcflow.session import checkpoint_dir, new_run_id, output_path, table_path
 
 
+#: Rows that go to a Python worker at a time. Whole texts are large, and the
+#: default of 10,000 rows can take hundreds of MB in each worker.
+TEXTS_PER_BATCH = "1000"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Sets the session's Arrow batch size for tables of whole texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

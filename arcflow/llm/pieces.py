@@ -49,10 +49,13 @@ def cut_before_spaces(text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """What each piece gives. Once ``limit`` pieces are known they become the old
-    ones, which are forgotten at the next such turn unless they were asked for.
-    Pieces of over 100 characters are made each time. ``make_word`` is for a word of Latin letters,
-    with or without the space before it, ``make`` for any other piece."""
+    """What each piece gives, made by ``make_word`` for a word of Latin letters
+    (with or without the space before it) and by ``make`` for any other piece.
+
+    Once ``limit`` pieces are known they become the old ones, which are
+    forgotten at the next such turn unless they were asked for. Pieces of over
+    100 characters are made each time.
+    """
 
     def __init__(
         self, make: Callable[[str], bytes], make_word: Callable[[str], bytes] | None = None, limit: int = MAX_REMEMBERED

@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arcflow.llm import language_id, packing, quality_classifier, shingle_join
-from arcflow.llm.jobs import tokenizer_file
+from arcflow.llm.jobs import tokenizer_file, use_small_batches
 from arcflow.session import checkpoint_dir, new_run_id, output_path, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language is found."""
+    use_small_batches(spark)
     model = language_id.fit_language_model(docs)
     return language_id.identify_languages(docs, model).where(f"lang_pred != '{language_id.UNDETERMINED}'").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the classifier, taught by ``labels``, rejects."""
+    use_small_batches(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = quality_classifier.fit_rule_ensemble(*quality_classifier.labelled_statistics(docs, labels))
     return quality_classifier.score_quality(docs, model).where("quality_ok").select(docs.columns)
@@ -29,11 +31,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
+    use_small_batches(spark)
     return shingle_join.without_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenizes the documents and packs them into sequences of 2048 tokens."""
+    use_small_batches(spark)
     return packing.packed_sequences(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
