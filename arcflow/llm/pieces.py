@@ -14,8 +14,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers as new, and as many older ones (about 70 MB).
-MAX_REMEMBERED = 150_000
+#: Pieces that a worker remembers as new, and as many older ones (about 200 MB).
+MAX_REMEMBERED = 400_000
 
 #: White space other than a space or a line feed.
 RARE_SPACES = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
