@@ -6,6 +6,8 @@ from arcflow.functions.text import (
     decimal_comma_display,
     split_day_name_key,
     day_name_key,
+    from_one_line,
+    one_line,
     state_summary,
 )
 from arcflow.functions.timekeys import (
@@ -22,6 +24,8 @@ __all__ = [
     "decimal_comma_display",
     "split_day_name_key",
     "day_name_key",
+    "from_one_line",
+    "one_line",
     "state_summary",
     "file_time_keys",
     "file_time_text",

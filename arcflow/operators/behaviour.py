@@ -24,7 +24,8 @@ def sensor_uptime(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     timed = seen.where(snapshot_timestamp("day", "minute", year).isNotNull())
     per_arc = timed.groupBy("arc_id").agg(F.count(F.lit(1)).alias("n_snapshots"))
     # One number: the distinct times of the whole collection.
-    n_all = timed.select("day", "minute").distinct().count()
+    times = readings.select("day", "minute").distinct()
+    n_all = times.where(snapshot_timestamp("day", "minute", year).isNotNull()).count()
     return per_arc.select(
         "arc_id",
         "n_snapshots",
@@ -203,3 +204,44 @@ def exceptional_traffic(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
         "name", "day", "hour", "mean_flow", "usual_flow", "n_days",
         (F.col("mean_flow") / F.nullif("usual_flow", F.lit(0.0))).alias("ratio"),
     )
+
+
+#: Minutes between two updates of the feed.
+UPDATE_MINUTES = 3
+
+
+def three_minute_series(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """``(arc_id, slot_ts, flow, state, n_readings)`` per sensor and update of
+    the feed, so that vehicles saved by two pollers count once. Flow and state
+    are those of the latest minute of the slot that has one, the largest if
+    several do. Rows without a valid time are left out."""
+    timed = with_snapshot_ts(readings, year, "_ts").where(F.col("_ts").isNotNull())
+    late = F.minute("_ts") % UPDATE_MINUTES
+    slots = timed.select(
+        "arc_id",
+        (F.col("_ts") - F.make_dt_interval(mins=late)).alias("slot_ts"),
+        late.alias("late"),
+        int32_value("flow").alias("flow"),
+        int32_value("state").alias("state"),
+    )
+
+    def latest(c: str):
+        return F.coalesce(*[F.max(F.when(F.col("late") == k, F.col(c))) for k in reversed(range(UPDATE_MINUTES))]).alias(c)
+
+    return slots.groupBy("arc_id", "slot_ts").agg(latest("flow"), latest("state"), F.count(F.lit(1)).alias("n_readings"))
+
+
+THREE_MINUTE_SERIES_SQL = """
+WITH t AS (
+  SELECT arc_id,
+         CASE WHEN regexp_full_match(day, '[0-9]{2}-[0-9]{2}') AND regexp_full_match(minute, '([01][0-9]|2[0-3])-[0-5][0-9]')
+              THEN TRY_CAST(('2031-' || day || ' ' || replace(minute, '-', ':') || ':00') AS TIMESTAMP) END AS ts,
+         TRY_CAST(CASE WHEN regexp_full_match(trim(flow), '[-+]?[0-9]+') THEN trim(flow) END AS INTEGER) AS flow,
+         TRY_CAST(CASE WHEN regexp_full_match(trim(state), '[-+]?[0-9]+') THEN trim(state) END AS INTEGER) AS state
+  FROM arc_readings
+)
+SELECT arc_id, time_bucket(INTERVAL 3 MINUTE, ts) AS slot_ts,
+       arg_max(flow, (ts, flow)) FILTER (WHERE flow IS NOT NULL) AS flow,
+       arg_max(state, (ts, state)) FILTER (WHERE state IS NOT NULL) AS state, COUNT(*)::BIGINT AS n_readings
+FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""

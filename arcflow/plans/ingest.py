@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arcflow.functions import file_time_keys, int32_value, snapshot_timestamp
 from arcflow.operators import quality as qual
 from arcflow.operators.catalog import unknown_arc_ids
 from arcflow.operators.files import arcs_to_readings
@@ -23,7 +24,7 @@ from arcflow.plans.jobs import _store, catalog, feed, job_dir, job_home, reading
 from arcflow.session import checkpoint_dir, mark_done
 from arcflow.schema import DEFAULT_PREFIX, DEFAULT_YEAR
 from arcflow.sinks import csv_compaction_sink
-from arcflow.sources import read_readings, scan_snapshots, snapshot_files
+from arcflow.sources import gml_catalog_scan, read_landing_folder, read_readings, scan_snapshots, snapshot_files
 
 
 def convert_landed_files(
@@ -54,6 +55,41 @@ def convert_landed_files(
     }
 
 
+def landing_folder_to_readings(
+    spark: SparkSession,
+    folder: str,
+    catalog_document: str,
+    out: str,
+    prefix: str = DEFAULT_PREFIX,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """From a folder of snapshot files and the catalog's GML document to typed
+    readings ``(file_name, pos, arc_id, name, state, flow, snapshot_ts)``, one
+    per sensor element with a known id.
+
+    Stored under ``out``: ``readings``; ``bad_files`` with each file that gave
+    none and why, files of zero bytes and undecodable ones included; and
+    ``unknown_ids``, the elements set aside."""
+    entries = _store(gml_catalog_scan(spark, catalog_document), f"{out}/catalog")
+    scan = _store(scan_snapshots(read_landing_folder(spark, folder, prefix)), f"{out}/scan")
+    _store(scan.where(F.col("reason").isNotNull()).select("file_name", "reason"), f"{out}/bad_files")
+    arcs = scan.where(F.col("pos").isNotNull()).drop("reason")
+    _store(unknown_arc_ids(arcs, entries), f"{out}/unknown_ids")
+    day, minute = file_time_keys("file_name")
+    readings_df = arcs.withColumnRenamed("ident", "arc_id").join(catalog_names(entries), "arc_id").select(
+        "file_name",
+        "pos",
+        "arc_id",
+        "name",
+        int32_value("etat").alias("state"),
+        int32_value("debit").alias("flow"),
+        snapshot_timestamp(day, minute, year).alias("snapshot_ts"),
+    )
+    result = _store(readings_df, f"{out}/readings")
+    mark_done(spark, out)
+    return result
+
+
 def snapshot_conversion_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Landed snapshot files and the catalog to twelve-field readings; broken
     files and unknown ids are reported beside the CSV output."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arcflow.functions import day_name_key
 from arcflow.operators import aggregates as agg
-from arcflow.operators import behaviour
+from arcflow.operators import behaviour, zones
 from arcflow.operators import catalog as cat
 from arcflow.operators import coverage as cov
 from arcflow.operators import files as fil
@@ -368,6 +368,15 @@ def exceptional_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.exceptional_traffic(readings(spark, tables_dir))
 
 
+def three_minute_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.three_minute_series(readings(spark, tables_dir))
+
+
+def zone_congestion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    entries = spark.read.parquet(table_path(tables_dir, "arc_catalog")).select("arc_id", "pos", "geometry")
+    return zones.zone_congestion(readings(spark, tables_dir), entries)
+
+
 def short_row_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = spark.read.parquet(table_path(tables_dir, "flat_lines")).select("line_id", "line")
     return qual.short_row_filter(lines)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arcflow.functions import split_day_name_key
+from arcflow.functions import one_line, split_day_name_key
 from arcflow.sources.readings import CSV_OPTIONS
 
 
@@ -35,16 +35,17 @@ def tsv_result_sink(df: DataFrame, key, value, path: str, mode: str = "errorifex
 def write_single_text_file(lines: DataFrame, order_col: str, path: str, mode: str = "errorifexists") -> None:
     """Writes the ``value`` column of ``lines`` in ``order_col`` order as one
     text file. Use only for result-sized data."""
-    lines.orderBy(order_col).select("value").coalesce(1).write.mode(mode).text(path)
+    lines.repartition(1).sortWithinPartitions(order_col).select("value").write.mode(mode).text(path)
 
 
 def daily_result_scan(spark: SparkSession, path: str) -> DataFrame:
     """Reads stored ``day|name<TAB>total`` lines back as
     ``(day, name, daily_flow)``. The total never holds a tab, so a line
-    splits at its last tab; the key splits at its first vertical bar."""
-    raw = spark.read.text(path)
-    key = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1)
-    total = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2)
+    splits at its last tab. Days and names come back unchanged, null ones and
+    those with bars or line breaks included."""
+    raw = spark.read.option("lineSep", "\n").text(path)
+    total = F.substring_index("value", "\t", -1)
+    key = F.left("value", F.length("value") - F.length(total) - 1)
     day, name = split_day_name_key(key)
     return raw.select(day.alias("day"), name.alias("name"), total.cast("bigint").alias("daily_flow"))
 
@@ -52,10 +53,11 @@ def daily_result_scan(spark: SparkSession, path: str) -> DataFrame:
 def csv_compaction_sink(readings: DataFrame, path: str, n_files: int | None = 4, mode: str = "errorifexists") -> None:
     """Compacts readings into ``n_files`` headerless twelve-field CSV files at
     ``path`` (choose ``n_files`` for files of a few hundred MB at large
-    sizes), or into one per task if it is None. Values survive a read with
-    :func:`arcflow.sources.read_readings` unchanged: commas, quotes, bars,
-    outer spaces, non-ASCII text, null and ``''``."""
-    writer = (readings.repartition(n_files) if n_files else readings).write.mode(mode)
+    sizes), or into one per task if it is None. Every value survives a read with
+    :func:`arcflow.sources.read_readings` unchanged. Line breaks are escaped, so
+    that large files can be read in parts."""
+    lines = readings.select([one_line(c).alias(c) for c in readings.columns])
+    writer = (lines.repartition(n_files) if n_files else lines).write.mode(mode)
     for k, v in CSV_OPTIONS.items():
         if k not in ("multiLine",):
             writer = writer.option(k, v)

@@ -10,6 +10,8 @@ however the input is divided, and no single-task window is needed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,12 +29,16 @@ def gml_catalog_scan(spark: SparkSession, path: str, row_tag: str = FEATURE_TAG)
     """One row per ``ArcFeature``: ``pos`` (0-based document position; with
     several documents, the position in their concatenation in path order),
     ``arc_id`` and ``name`` exactly as written. A missing ``name`` element gives
-    null, an empty one ``''``; repeated entries all appear."""
+    null, an empty one ``''``; repeated entries all appear. Documents are
+    decoded as the first of them declares, else as UTF-8."""
+    first_line = spark.read.text(path).first()
+    declared = re.search(r"""<\?xml[^>]*?\sencoding\s*=\s*["']([^"']+)""", first_line[0]) if first_line else None
     features = (
         spark.read.format("xml")
         .option("rowTag", row_tag)
         .option("ignoreSurroundingSpaces", "false")
         .option("mode", "FAILFAST")
+        .option("encoding", declared[1] if declared else "UTF-8")
         .schema(_FEATURE_SCHEMA)
         .load(path)
         .select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arcflow.functions import from_one_line
 from arcflow.schema import READING_COLUMNS, READINGS_TEXT_SCHEMA
 
 # Options that make Spark's CSV reader and writer agree on every value: a
@@ -34,7 +35,8 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """The readings as twelve text columns, taken by position.
 
     ``fmt`` is ``parquet`` (a stored table) or ``csv`` (headerless
-    twelve-field files, read with an explicit text schema)."""
+    twelve-field files, read with an explicit text schema). Line breaks that
+    :func:`arcflow.sinks.csv_compaction_sink` escaped are restored."""
     if fmt == "csv":
         reader = spark.read.schema(READINGS_TEXT_SCHEMA)
         for k, v in CSV_OPTIONS.items():
@@ -43,7 +45,8 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
         # gives the null marker for the former only, so the marker must be a
         # text that cannot occur in a field.
         reader = reader.option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
-        return reader.option("mode", "PERMISSIVE").csv(path)
+        lines = reader.option("mode", "PERMISSIVE").csv(path)
+        return lines.select([from_one_line(c).alias(c) for c in lines.columns])
     if fmt != "parquet":
         raise ValueError(f"unknown readings format {fmt!r}")
     df = spark.read.parquet(path)
@@ -68,3 +71,24 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept direction pairs ``(road, name_a, name_b)``."""
     return spark.read.parquet(path).select("road", "name_a", "name_b")
+
+
+# A field with the comma before it. Commas between double quotes belong to the
+# field; a quote that is never closed reaches to the end of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
+
+
+def parse_flat_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Lines of flat readings files as the twelve text columns, however short
+    a line is: absent and empty fields are null, fields after the twelfth are
+    left out. Enclosing quotes are dropped and doubled inner ones are one."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(column)), F.lit(_FIELD), F.lit(1))
+    split = lines.select(fields.alias("_fields"))
+
+    def value(k: int):
+        text = F.get("_fields", F.lit(k))
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        quoted = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
+        return F.nullif(F.when(quoted, inner).otherwise(text), F.lit(""))
+
+    return split.select([value(k).alias(c) for k, c in enumerate(READING_COLUMNS)])

@@ -10,6 +10,8 @@ ignored.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,22 +51,44 @@ def snapshot_files(feed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return feed.where(name.startswith(prefix) & name.endswith(".xml"))
 
 
+_ENCODING = r"""^(?:\xEF\xBB\xBF)?<\?xml[^>]*?\sencoding\s*=\s*["']([^"']*)"""
+
+
+def xml_text(content) -> Column:
+    """The text of an XML file's bytes, decoded as the file declares, else as
+    UTF-8. Null for bytes that are not valid in that encoding, and for
+    encodings other than UTF-8, ASCII and ISO-8859-1."""
+    content = F.col(content) if isinstance(content, str) else content
+    head = F.decode(F.substring(content, 1, 200), "ISO-8859-1")
+    encoding = F.upper(F.regexp_extract(head, _ENCODING, 1))
+    return F.when(encoding.isin("ISO-8859-1", "LATIN1"), F.decode(content, "ISO-8859-1")).when(
+        encoding.isin("", "UTF-8", "UTF8", "US-ASCII", "ASCII"), F.try_validate_utf8(content.cast("string"))
+    )
+
+
 def read_landing_folder(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """A landing folder read directly: one row per ``<prefix>*.xml`` file in the
     folder (no recursion) as ``(file_name, landed_at, collector, body)``;
-    ``landed_at`` is the file's modification time."""
+    ``landed_at`` is the file's modification time. Files that cannot be decoded
+    have a null body. Failed downloads leave files of zero bytes, which Spark's
+    readers skip: they come from the listing, with an empty body and no time."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", f"{prefix}*.xml")
         .option("recursiveFileLookup", "false")
         .load(folder)
     )
-    return files.select(
+    found = files.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.lit(None).cast("string").alias("collector"),
-        F.decode("content", "UTF-8").alias("body"),
+        xml_text("content").alias("body"),
+    )
+    listed = [(unquote(path).rsplit("/", 1)[-1],) for path in files.inputFiles()]
+    empty = snapshot_files(spark.createDataFrame(listed, "file_name string"), prefix).join(
+        found.select("file_name"), "file_name", "left_anti"
     )
+    return found.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
 
 
 def parse_snapshot_bodies(files: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -72,6 +72,26 @@ def test_daily_totals_read_back_exactly(spark, folder):
     assert sorted(back.collect()) == sorted(daily.collect())
 
 
+# Made-up names and days for the test.
+AWKWARD = [None, "", "a|b", "x\ny", "x\r\ny", "\x85", "\u2028", "tab\there", "\\n", "\x1an", "\x1a", "é "]
+
+
+def test_daily_totals_keep_any_day_and_name(spark):
+    rows = [(day, name, 5) for day in AWKWARD for name in AWKWARD]
+    daily = spark.createDataFrame(rows, "day string, name string, daily_flow long")
+    out = tempfile.mkdtemp(prefix="daily-")
+    tsv_result_sink(daily, day_name_key("day", "name"), "daily_flow", f"{out}/d")
+    back = daily_result_scan(spark, f"{out}/d")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_csv_keeps_line_breaks(spark):
+    rows = [(str(k), name, *[name] * 10) for k, name in enumerate(AWKWARD)]
+    out = tempfile.mkdtemp(prefix="csv-")
+    csv_compaction_sink(spark.createDataFrame(rows, READINGS_TEXT_SCHEMA), f"{out}/c", 2)
+    assert sorted(map(tuple, read_readings(spark, f"{out}/c", "csv").collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_mean_state_file_writes_nan(spark, odd_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="minute-"), "run")
     result = jobs.mean_state_by_minute_job(spark, odd_dir, out=out)
