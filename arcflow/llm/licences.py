@@ -1,10 +1,13 @@
 """Finding licence notices in whole texts.
 
 A logistic regression over sparse word n-grams, trained on known notices and on
-lines of the corpus, gives each passage the probability of each licence family
-and of none. Its scale is calibrated on notices and lines kept out of training.
-A passage named by the classifier counts once it also shares enough word pairs
-with a notice of that family.
+paragraphs of the corpus, gives each passage the probability of each licence
+family and of none. Its scale is calibrated on notices and paragraphs kept out
+of training. A passage named by the classifier counts once it also shares enough
+word pairs with a notice of that family.
+
+Licences are mostly published with wrapped lines, so paragraphs are scored whole:
+a line break is a space, and only a line without a word ends a paragraph.
 """
 
 from __future__ import annotations
@@ -43,9 +46,25 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ],
-    "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1."],
-    "AGPL": ["Licensed under the GNU Affero General Public License, version 3."],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "LGPL": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library "
+        "General Public License as published by the Free Software Foundation",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+        "the GNU General Public License",
+    ],
+    "AGPL": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+    ],
+    "MPL": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        'subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+    ],
     "CC BY": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -58,7 +77,12 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
-    "CC0": ["Released into the public domain under CC0 1.0 Universal.", "This work is dedicated to the public domain."],
+    "CC0": [
+        "Released into the public domain under CC0 1.0 Universal.",
+        "This work is dedicated to the public domain.",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders "
+        "all of Affirmer's Copyright and Related Rights",
+    ],
 }
 #: Sentences on rights that name no licence of these families.
 OTHERS = [
@@ -70,9 +94,10 @@ OTHERS = [
 ]
 FAMILIES = list(NOTICES)
 NONE = len(FAMILIES)
-WINDOW, STEP = 24, 8
+#: Words scored at a time. The longest notice fits whole into one of the windows.
+WINDOW, STEP = 44, 8
 CONFIRMED = 0.6
-BACKGROUND_DOCS, BACKGROUND_LINES = 500, 3000
+BACKGROUND_DOCS, BACKGROUND_PARAGRAPHS = 500, 3000
 #: Letters and digits in lower case; other ASCII characters part words.
 WORDS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() or b == 10 else b if b >= 128 else 32 for b in range(256))
 
@@ -114,13 +139,13 @@ class LicenceModel:
 
 
 def fit_licence_model(docs: DataFrame) -> LicenceModel:
-    """Trains on ``NOTICES``, whole, cut and set among other words, and on lines
-    of about ``BACKGROUND_DOCS`` documents. Lines that repeat a notice are no
-    background."""
+    """Trains on ``NOTICES``, whole, cut and set among other words, and on
+    paragraphs of about ``BACKGROUND_DOCS`` documents. Paragraphs that repeat a
+    notice are no background."""
     some = bounded_sample(docs.where("text IS NOT NULL"), "doc_id", BACKGROUND_DOCS)
-    lines = some.select(F.explode(F.split(F.col("text"), "\n")).alias("line")).where("line != ''").distinct()
+    parts = some.select(F.explode(F.split(F.col("text"), r"\n\s*\n")).alias("part")).where("part != ''").distinct()
     pairs = [_pairs(n) for notices in NOTICES.values() for n in notices]
-    found = [" ".join(r["line"].split()[:WINDOW]) for r in lines.orderBy(F.xxhash64("line")).limit(BACKGROUND_LINES).collect()]
+    found = [" ".join(r["part"].split()[:WINDOW]) for r in parts.orderBy(F.xxhash64("part")).limit(BACKGROUND_PARAGRAPHS).collect()]
     background = [t for t in found if not any(len(p & _pairs(t)) >= CONFIRMED * len(p) for p in pairs)] or [""]
     rng = np.random.default_rng(0)
     texts, classes = OTHERS * 40 + background, [NONE] * (len(OTHERS) * 40 + len(background))
@@ -130,8 +155,9 @@ def fit_licence_model(docs: DataFrame) -> LicenceModel:
                 words = notice.split()
                 kept = [w for w in words if len(words) < 10 or rng.random() > 0.1]
                 around = background[rng.integers(len(background))].split()
-                cut = rng.integers(0, min(len(around), 12) + 1)
-                texts.append(" ".join([*around[:cut], *kept[:WINDOW], *around[cut : cut + rng.integers(0, 6)]]))
+                around = around[: rng.integers(0, max(0, WINDOW - len(kept)) + 1)]
+                cut = rng.integers(0, len(around) + 1)
+                texts.append(" ".join([*around[:cut], *kept, *around[cut:]]))
                 classes.append(k)
     grams = np.unique(np.concatenate([g for notices in (*NOTICES.values(), OTHERS) for n in notices for g in (_grams([n])[2], _grams([n])[3][:-1])]))
     model = LicenceModel(grams, np.zeros((len(grams) + 1, NONE + 1)), np.zeros(NONE + 1))
@@ -153,15 +179,55 @@ def fit_licence_model(docs: DataFrame) -> LicenceModel:
     return model
 
 
-def _scan(texts: list[str], model: LicenceModel) -> Iterator[tuple[int, int, int, float, str]]:
-    """Text, line, family, probability and words of each passage that the
-    classifier gives to a family. Lines are scored in overlapping windows."""
+class _Notices:
+    """The word pairs of all notices, to find where a text repeats one."""
+
+    def __init__(self) -> None:
+        self.family, self.size, self.holders = [], [], {}
+        for k, notices in enumerate(NOTICES.values()):
+            for notice in notices:
+                pairs = _pairs(notice)
+                for pair in pairs:
+                    self.holders.setdefault(pair, []).append(len(self.size))
+                self.family.append(k)
+                self.size.append(len(pairs))
+
+    def passages(self, pairs: list[int]) -> Iterator[tuple[float, float, int, int, int]]:
+        """Each stretch of ``pairs`` that holds enough of a notice: how well the
+        two cover each other, the part of the notice held, first and last pair,
+        and family."""
+        found: dict[int, list[int]] = {}
+        for i, pair in enumerate(pairs):
+            for notice in self.holders.get(pair, ()):
+                found.setdefault(notice, []).append(i)
+        for notice, at in found.items():
+            size = self.size[notice]
+            for k, first in enumerate(at):
+                seen = set()
+                for last in at[k:]:
+                    if last - first >= WINDOW:
+                        break
+                    if pairs[last] not in seen:
+                        seen.add(pairs[last])
+                        if len(seen) >= CONFIRMED * size:
+                            yield 2 * len(seen) / (size + last - first + 1), len(seen) / size, first, last, self.family[notice]
+
+
+def _scan(texts: list[str], model: LicenceModel, notices: _Notices) -> Iterator[tuple[int, int, int, float, float, str]]:
+    """Text, line, family, probability, similarity and words of each notice.
+
+    Paragraphs are scored in overlapping windows. Around those that the
+    classifier gives to a family, the passages closest to a notice are taken, as
+    long as the classifier gives them to the same family and they do not overlap.
+    """
     raw, starts, one, two = _grams(texts)
     if not len(starts):
         return
     breaks = np.flatnonzero(np.frombuffer(raw, np.uint8) == 10)
     line_of = np.searchsorted(breaks, starts)
-    first = np.flatnonzero(np.diff(line_of, prepend=-1))
+    first_line = np.cumsum([0] + [t.count("\n") + 1 for t in texts])
+    text_of = np.searchsorted(first_line, line_of, "right") - 1
+    first = np.flatnonzero((np.diff(line_of, prepend=-2) > 1) | (np.diff(text_of, prepend=-1) > 0))
     last = np.append(first[1:], len(starts))
     summed = np.zeros((len(starts) + 1, NONE + 1))
     np.cumsum(model.weights[model.places(one)], axis=0, out=summed[1:])
@@ -169,38 +235,51 @@ def _scan(texts: list[str], model: LicenceModel) -> Iterator[tuple[int, int, int
     inner[last - 1] = False
     both = np.zeros_like(summed)
     np.cumsum(model.weights[np.where(inner, model.places(two), len(model.grams))], axis=0, out=both[1:])
+
+    def scores(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (summed[stop] - summed[start] + both[stop - 1] - both[start]) / np.sqrt(stop - start)[:, None] + model.bias
+
     n = 1 + np.maximum(0, -(-(last - first - WINDOW) // STEP))
     start = np.repeat(first, n) + STEP * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
     stop = np.minimum(start + WINDOW, np.repeat(last, n))
-    scores = (summed[stop] - summed[start] + both[stop - 1] - both[start]) / np.sqrt(stop - start)[:, None] + model.bias
-    hits = np.flatnonzero(scores.argmax(axis=1) != NONE)
-    text_of = np.cumsum([0] + [t.count("\n") + 1 for t in texts])
-    likely = model.probabilities(scores[hits]) if len(hits) else scores[:0]
-    for k, p in zip(hits.tolist(), likely, strict=True):
-        line, end = int(line_of[start[k]]), stop[k]
-        text = int(np.searchsorted(text_of, line, "right")) - 1
-        words = raw[starts[start[k]] : starts[end] if end < len(starts) else len(raw)].decode("utf-8", "replace")
-        yield text, line - int(text_of[text]), int(p.argmax()), float(p.max()), words.strip()
+    hits = np.flatnonzero(scores(start, stop).argmax(axis=1) != NONE)
+    # A notice may begin before the window that gave it away, or end after it.
+    begin = np.maximum(start[hits] - WINDOW, np.repeat(first, n)[hits])
+    end = np.minimum(stop[hits] + WINDOW, np.repeat(last, n)[hits])
+    apart = np.flatnonzero(begin[1:] >= end[:-1]) + 1
+    for some in np.split(np.arange(len(hits)), apart) if len(hits) else []:
+        low, high = int(begin[some[0]]), int(end[some[-1]])
+        found = sorted(notices.passages(two[low : high - 1].tolist()), key=lambda p: (-p[0], -p[1], p[2]))
+        if not found:
+            continue
+        at = np.array([p[2:4] for p in found]) + (low, low + 2)
+        likely = model.probabilities(scores(at[:, 0], at[:, 1]))
+        taken = np.zeros(high - low, bool)
+        for (_, alike, a, b, family), (start_word, stop_word), p in zip(found, at.tolist(), likely, strict=True):
+            if p.argmax() == family and not taken[a : b + 2].any():
+                taken[a : b + 2] = True
+                words = raw[starts[start_word] : starts[stop_word] if stop_word < len(starts) else len(raw)]
+                text = int(text_of[start_word])
+                line = int(line_of[start_word] - first_line[text])
+                yield text, line, family, float(p[family]), alike, " ".join(words.decode("utf-8", "replace").split())
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Notices in ``docs`` (doc_id, text): doc_id, line (from 0), family,
-    probability, similarity (the part of the closest notice's word pairs that
-    the passage holds) and passage, one row per line and family. Texts that are
-    null or hold no notice have no row."""
+    """Notices in ``docs`` (doc_id, text): doc_id, line (from 0) in which the
+    notice begins, family, probability, similarity (the part of the closest
+    notice's word pairs that the passage holds) and passage, one row per line and
+    family. Texts that are null or hold no notice have no row."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        notices = {k: [_pairs(n) for n in found] for k, found in enumerate(NOTICES.values())}
+        notices = _Notices()
         for batch in batches:
             best: dict[tuple, tuple] = {}
             for at in range(0, len(batch), 128):
                 some = batch.iloc[at : at + 128]
-                for text, line, family, likely, words in _scan([t or "" for t in some["text"]], sent.value):
-                    pairs = _pairs(words)
-                    alike = max(len(n & pairs) / len(n) for n in notices[family])
+                for text, line, family, likely, alike, words in _scan([t or "" for t in some["text"]], sent.value, notices):
                     key = (at + text, line, family)
-                    if alike >= CONFIRMED and (alike, likely) > best.get(key, (0, 0))[:2]:
+                    if (alike, likely) > best.get(key, (0, 0))[:2]:
                         best[key] = (alike, likely, words)
             yield pd.DataFrame(
                 [(batch["doc_id"].iloc[i], line, FAMILIES[f], p, s, w) for (i, line, f), (s, p, w) in sorted(best.items())],

@@ -96,3 +96,31 @@ def test_licence_notices_are_found_and_prose_is_left(spark):
     docs = spark.createDataFrame(rows + ODD, "doc_id long, text string, family string")
     found = {(r["doc_id"], r["line"], r["family"]) for r in licences.scan_licences(docs).collect()}
     assert found == {(3, 1, "Apache"), (5, 0, "GPL")}
+
+
+WRAPPED = {
+    "GPL": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.""",
+    "BSD": """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction""",
+}
+
+
+def test_wrapped_licence_headers_are_found(spark):
+    rows, _ = corpus(60)
+    docs = [(i, text) for i, text, _ in rows]
+    docs += [(100 + i, f"Some words.\n\n{text}\n\nmore words") for i, text in enumerate(WRAPPED.values())]
+    docs += [(200, "words\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0.\nwords")]
+    # A blank line parts paragraphs, and the end of a text parts documents.
+    docs += [(201, "Released under\n\nthe MIT License."), (202, "Permission is hereby granted, free of charge, to any")]
+    docs += [(203, "person obtaining a copy of this software and associated documentation files")]
+    found = licences.scan_licences(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()
+    expected = {(100 + i, 2, family) for i, family in enumerate(WRAPPED)} | {(200, 1, "MIT"), (200, 2, "Apache")}
+    assert {(r["doc_id"], r["line"], r["family"]) for r in found if r["doc_id"] < 201} == expected
+    assert not [r for r in found if r["doc_id"] in (201, 202) or r["doc_id"] == 203 and r["similarity"] == 1]
