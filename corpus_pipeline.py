@@ -13,19 +13,28 @@ from arcflow.llm import language_id, packing, quality_classifier, shingle_join
 from arcflow.llm.jobs import tokenizer_file, use_small_batches
 from arcflow.session import checkpoint_dir, new_run_id, output_path, table_path
 
+#: What a document needs even where nothing is known about good ones.
+HAS_LETTER = r"text RLIKE '\\p{L}'"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language is found."""
+    """Drops documents in which no language is found. If no document has a known
+    language, only those without a letter go."""
     use_small_batches(spark)
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(HAS_LETTER)
     return language_id.identify_languages(docs, model).where(f"lang_pred != '{language_id.UNDETERMINED}'").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the classifier, taught by ``labels``, rejects."""
+    """Drops documents that the classifier, taught by ``labels``, rejects. If the
+    labels teach it no rule, only documents without a letter go."""
     use_small_batches(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     model = quality_classifier.fit_rule_ensemble(*quality_classifier.labelled_statistics(docs, labels))
+    if not model.rules:
+        return docs.where(HAS_LETTER)
     return quality_classifier.score_quality(docs, model).where("quality_ok").select(docs.columns)
 
 

@@ -61,3 +61,14 @@ def test_pipeline_keeps_prose_once(spark, tmp_path):
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     packed = pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in packed} == set(range(60))
+
+
+def test_stages_without_labels_keep_texts_with_letters(spark, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [(1, "some plain words", None), (2, "été", None), (3, "123 !!", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 2}
+    for name, labels in {"null": [(1, None)], "other": [(77, 1), (78, 0)]}.items():
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        kept = pipeline.keep_good_quality(spark, docs, str(tmp_path / name))
+        assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 2}
