@@ -52,6 +52,13 @@ class LanguageModel:
     codes: np.ndarray  # language x bit
     weights: np.ndarray  # bucket x bit: log-odds of the bit for one n-gram
     trust: np.ndarray  # language x bit: weight of a bit in decoding
+    usual: np.ndarray  # bucket x language: log of how much likelier than by chance
+    floors: np.ndarray  # the least fit of each language's texts
+
+    def fits(self, counts: np.ndarray) -> np.ndarray:
+        """Whether each text's n-grams are like those of any language."""
+        fit = counts @ self.usual / np.maximum(1, counts.sum(axis=1, keepdims=True))
+        return (fit >= self.floors).any(axis=1)
 
     def margins(self, counts: np.ndarray) -> np.ndarray:
         """Log-odds of each bit; a single n-gram says little, a page all."""
@@ -65,6 +72,20 @@ class LanguageModel:
         return likely / likely.sum(axis=1, keepdims=True)
 
 
+def log_lift(counts: np.ndarray) -> np.ndarray:
+    """Per n-gram, the log of how much likelier than by chance it is in texts
+    with these counts."""
+    return np.log((counts + 0.5) / (counts + 0.5).sum(axis=-1, keepdims=True) * BUCKETS)
+
+
+def fit_floor(fits: np.ndarray) -> float:
+    """A fit somewhat below that of all of a language's texts. Where nearly all
+    fit better than chance, the others are taken for noise."""
+    better = fits[fits > 0]
+    least = float((better if len(better) >= 0.95 * len(fits) else fits).min())
+    return least - abs(least) / 2
+
+
 def language_counts(rows: DataFrame) -> tuple[list[str], np.ndarray]:
     """N-gram counts of each language in ``rows`` (lang, text). Tasks add up
     their own; the driver gets one row per language and bucket."""
@@ -100,53 +121,65 @@ def fit_language_model(labelled: DataFrame, most: int = SAMPLE_ROWS) -> Language
         one, other = shares[codes[:, bit] > 0], shares[codes[:, bit] < 0]
         if len(one) and len(other):
             weights[:, bit] = np.log(one.mean(axis=0)) - np.log(other.mean(axis=0))
-    model = LanguageModel(languages, codes, weights, np.ones(codes.shape))
+    model = LanguageModel(languages, codes, weights, np.ones(codes.shape), log_lift(counts).T, np.zeros(len(languages)))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         right, seen = np.zeros(codes.shape), np.zeros(len(languages))
+        fits: list[list[float]] = [[] for _ in languages]
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 k = languages.index(lang)
-                right[k] += model.margins(ngram_counts(text)[None, :])[0] * codes[k] > 0
+                own = ngram_counts(text)
+                right[k] += model.margins(own[None, :])[0] * codes[k] > 0
                 seen[k] += 1
+                if LETTER.search(text):
+                    # Against the language's other texts, as for a new one.
+                    fits[k].append(float(own @ log_lift(counts[k] - own) / own.sum()))
         where = np.indices(codes.shape).reshape(2, -1)
-        yield pd.DataFrame({"k": where[0], "bit": where[1], "n": right.ravel(), "seen": seen[where[0]]})
+        yield pd.DataFrame({"k": where[0], "bit": where[1], "n": right.ravel(), "seen": seen[where[0]], "fits": [fits[k] if bit == 0 else [] for k, bit in where.T]})
 
-    judged = rows.select("lang", "text").mapInPandas(judge, "k int, bit int, n double, seen double")
-    for r in judged.groupBy("k", "bit").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")).collect():
+    judged = rows.select("lang", "text").mapInPandas(judge, "k int, bit int, n double, seen double, fits array<double>")
+    sums = judged.groupBy("k", "bit").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"), F.flatten(F.collect_list("fits")).alias("fits"))
+    for r in sums.collect():
         model.trust[r["k"], r["bit"]] = (r["n"] + 1) / (r["seen"] + 2)
+        if r["fits"]:
+            model.floors[r["k"]] = fit_floor(np.array(r["fits"]))
     model.trust /= model.trust.mean(axis=1, keepdims=True)
     return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with lang_pred, lang_score (0 to 1) and lang_ambiguous.
+    """``docs`` with lang_pred, lang_score (0 to 1), lang_ambiguous and lang_fits,
+    which is false for texts unlike those of every learned language.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if the model has learned no language. Other columns stay as they
-    are; columns with these three names are replaced.
+    are; columns with these four names are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, fits boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = sent.value
         for texts in batches:
-            found = pd.DataFrame({"lang": UNDETERMINED, "score": np.zeros(len(texts))})
+            found = pd.DataFrame({"lang": UNDETERMINED, "score": np.zeros(len(texts)), "fits": False})
             told = [k for k, t in enumerate(texts) if t and LETTER.search(t)] if model.languages else []
             for at in range(0, len(told), 256):
                 some = told[at : at + 256]
-                likely = model.probabilities(np.stack([ngram_counts(texts.iloc[k]) for k in some]).astype(np.float64))
+                counts = np.stack([ngram_counts(texts.iloc[k]) for k in some]).astype(np.float64)
+                likely = model.probabilities(counts)
                 found.loc[some, "lang"] = np.array(model.languages, object)[likely.argmax(axis=1)]
                 found.loc[some, "score"] = likely.max(axis=1)
+                found.loc[some, "fits"] = model.fits(counts)
             yield found
 
-    known = docs.drop("lang_pred", "lang_score", "lang_ambiguous").withColumn("_language", predict(F.col(text)))
+    known = docs.drop("lang_pred", "lang_score", "lang_ambiguous", "lang_fits").withColumn("_language", predict(F.col(text)))
     return known.withColumns(
         {
             "lang_pred": F.col("_language.lang"),
             "lang_score": F.col("_language.score"),
             "lang_ambiguous": (F.col("_language.lang") != UNDETERMINED) & (F.col("_language.score") < CLEAR),
+            "lang_fits": F.col("_language.fits"),
         }
     ).drop("_language")
 

@@ -18,13 +18,14 @@ HAS_LETTER = r"text RLIKE '\\p{L}'"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language is found. If no document has a known
+    """Drops documents without a letter and those unlike all known languages, such
+    as random letters or encoded data. If no document has a known
     language, only those without a letter go."""
     use_small_batches(spark)
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs.where(HAS_LETTER)
-    return language_id.identify_languages(docs, model).where(f"lang_pred != '{language_id.UNDETERMINED}'").select(docs.columns)
+    return language_id.identify_languages(docs, model).where("lang_fits").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

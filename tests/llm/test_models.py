@@ -1,6 +1,7 @@
 """Learned operators: held-out accuracy, counts by brute force, odd rows. Texts
 with marks, repetition or licence notices are made up for the test."""
 
+import base64
 import random
 import re
 from collections import Counter
@@ -42,6 +43,18 @@ def test_languages_of_held_out_documents(spark):
     assert empty.count() == 0
 
 
+def test_noise_fits_no_language(spark):
+    rows, _ = corpus()
+    rng = random.Random(4)
+    # Noise made up for the test: random letters and encoded random bytes.
+    noise = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(600)) for _ in range(5)]
+    noise += [base64.b64encode(rng.randbytes(600)).decode() for _ in range(5)]
+    docs = spark.createDataFrame(rows + [(2000 + i, t, None) for i, t in enumerate(noise)], "doc_id long, text string, lang string")
+    model = language_id.fit_language_model(docs.where("doc_id % 2 = 0"))
+    fits = {r["doc_id"]: r["lang_fits"] for r in language_id.identify_languages(docs, model).collect()}
+    assert all(fits[i] for i, _, _ in rows) and not any(fits[2000 + i] for i in range(len(noise)))
+
+
 def test_codewords_are_apart():
     for n in (2, 4, 7, 30):
         codes = language_id.codewords(n)
