@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcflow.llm.samples import SAMPLE_ROWS, bounded_sample, fold
+from arcflow.llm.samples import SAMPLE_ROWS, bounded_sample_of_each, fold
 
 BUCKETS = 8192
 UNDETERMINED = "und"
@@ -110,9 +110,10 @@ def language_counts(rows: DataFrame) -> tuple[list[str], np.ndarray]:
 
 def fit_language_model(labelled: DataFrame, most: int = SAMPLE_ROWS) -> LanguageModel:
     """Learns from ``labelled`` (doc_id, text, lang), or from about ``most`` of
-    its rows where it has more. Rows without a text or a language are left out.
+    its rows where it has more, with rare languages whole. Rows without a text or
+    a language are left out.
     """
-    rows = bounded_sample(labelled.where("lang IS NOT NULL"), "doc_id", most).where("text IS NOT NULL")
+    rows = bounded_sample_of_each(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "lang", "doc_id", most)
     languages, counts = language_counts(rows)
     codes = codewords(len(languages))
     shares = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)

@@ -55,6 +55,16 @@ def test_noise_fits_no_language(spark):
     assert all(fits[i] for i, _, _ in rows) and not any(fits[2000 + i] for i in range(len(noise)))
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    rows, _ = corpus(400)
+    rows = [r for r in rows if r[2] != "xc" or r[0] < 6]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_language_model(docs, most=20)
+    assert model.languages == ["xa", "xb", "xc"]
+    found = language_id.identify_languages(docs.where("lang = 'xc'"), model).collect()
+    assert len(found) == 2 and all(r["lang_pred"] == "xc" for r in found)
+
+
 def test_codewords_are_apart():
     for n in (2, 4, 7, 30):
         codes = language_id.codewords(n)
