@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arcflow.llm import (
     byte_bpe,
     decision_list,
+    decontamination,
     language_id,
     licences,
     packing,
@@ -90,3 +91,8 @@ def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def licences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licences.scan_licences(_table(spark, tables_dir, "documents"))
+
+
+def contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return decontamination.contamination_report(docs, benchmark)
