@@ -121,17 +121,20 @@ def best_in_block(members: pd.DataFrame, anchors: pd.DataFrame, k: int, same_lab
 def _best(members: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
     """The best k rows in each window of each anchor, from all blocks. Labels of any size
     are cut into blocks, so that no task compares more than one block with another."""
-    part = F.col("label") if same_label else F.lit(0)
-    members, anchors = (t.withColumn("part", part.cast("long")) for t in (members, anchors))
-    count = lambda t, name, most: t.groupBy("part").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
-    sizes = count(members, "m_blocks", BLOCK).join(count(anchors, "a_blocks", ANCHORS), "part")
+    by = ["label"] if same_label else []
+    if same_label:
+        count = lambda t, name, most: t.groupBy("label").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+        sizes = count(members, "m_blocks", BLOCK).join(count(anchors, "a_blocks", ANCHORS), "label")
+        members, anchors = members.join(sizes, "label"), anchors.join(sizes, "label")
+    else:
+        blocks = {"m_blocks": F.lit(-(-members.count() // BLOCK)), "a_blocks": F.lit(-(-anchors.count() // ANCHORS))}
+        members, anchors = members.withColumns(blocks), anchors.withColumns(blocks)
 
     def deal(rows: DataFrame, own: str, other: str, is_anchor: bool) -> DataFrame:
         empty = F.lit(None).cast("array<double>")
-        return rows.join(sizes, "part").select(
-            "part",
+        return rows.select(
             F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other),
+            F.explode(F.sequence(F.lit(0), F.greatest(F.col(f"{other}_blocks"), F.lit(1)) - 1)).alias(other),
             "id", "label", "vector",
             *(("positives", "low", "high") if is_anchor else (F.lit(None).cast("array<long>").alias("positives"), empty.alias("low"), empty.alias("high"))),
         )
@@ -143,7 +146,7 @@ def _best(members: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> D
         return best_in_block(cell[~is_anchor], cell[is_anchor], k, same_label)
 
     cells = deal(members, "m", "a", False).unionByName(deal(anchors, "a", "m", True))
-    found = cells.groupBy("part", "m", "a").applyInPandas(compare, "anchor_id long, positive_id long, id long, score long")
+    found = cells.groupBy(*by, "m", "a").applyInPandas(compare, "anchor_id long, positive_id long, id long, score long")
     place = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
 

@@ -111,11 +111,13 @@ def language_counts(rows: DataFrame) -> tuple[list[str], np.ndarray]:
 def fit_language_model(labelled: DataFrame, most: int = SAMPLE_ROWS) -> LanguageModel:
     """Learns from ``labelled`` (doc_id, text, lang), or from about ``most`` of
     its rows where it has more, with rare languages whole. Rows without a text or
-    a language are left out.
+    a language are left out; if none are left, the model knows no language.
     """
     rows = bounded_sample_of_each(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "lang", "doc_id", most)
     languages, counts = language_counts(rows)
     codes = codewords(len(languages))
+    if not languages:
+        return LanguageModel([], codes, np.zeros((BUCKETS, codes.shape[1])), np.ones(codes.shape), np.zeros((BUCKETS, 0)), np.zeros(0))
     shares = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
     weights = np.zeros((BUCKETS, codes.shape[1]))
     for bit in range(codes.shape[1]):
@@ -137,7 +139,8 @@ def fit_language_model(labelled: DataFrame, most: int = SAMPLE_ROWS) -> Language
                     # Against the language's other texts, as for a new one.
                     fits[k].append(float(own @ log_lift(counts[k] - own) / own.sum()))
         where = np.indices(codes.shape).reshape(2, -1)
-        yield pd.DataFrame({"k": where[0], "bit": where[1], "n": right.ravel(), "seen": seen[where[0]], "fits": [fits[k] if bit == 0 else [] for k, bit in where.T]})
+        own = pd.Series([fits[k] if bit == 0 else [] for k, bit in where.T], dtype=object)
+        yield pd.DataFrame({"k": where[0], "bit": where[1], "n": right.ravel(), "seen": seen[where[0]], "fits": own})
 
     judged = rows.select("lang", "text").mapInPandas(judge, "k int, bit int, n double, seen double, fits array<double>")
     sums = judged.groupBy("k", "bit").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"), F.flatten(F.collect_list("fits")).alias("fits"))

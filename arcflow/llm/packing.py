@@ -10,41 +10,60 @@ partition.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcflow.llm.pieces import (
-    Remembered,
-    SpecialSplitter,
-    encode_by_pieces,
-    library_tokenizer,
-    read_tokenizer,
-)
+from arcflow.llm.byte_bpe import byte_symbols
+from arcflow.llm.pieces import SpecialSplitter, library_tokenizer, read_tokenizer
 from arcflow.session import checkpoint_dir
 
 #: Pieces that one task packs.
 PIECES_PER_PARTITION = 8192
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: The byte-level pre-tokenizer, and the pattern of its words.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_SPACE = re.compile(r"\s{500}")
+PIECE_SCHEMA = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 class DocumentIds:
-    """The library's token ids of whole texts."""
+    """The ``tokenizers`` library's ids of whole texts, as little-endian unsigned
+    32-bit integers.
+
+    Where a token's id tells when it is merged, as in most byte-level BPE
+    vocabularies, ``tiktoken`` finds the same ids in much less time.
+    """
 
     def __init__(self, tokenizer_json: str):
-        tokenizer = library_tokenizer(tokenizer_json)
         self.special = SpecialSplitter(tokenizer_json)
-        self.ids_of = Remembered(
-            lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        )
+        self.library = library_tokenizer(tokenizer_json)
+        parts = json.loads(tokenizer_json)
+        vocab, merges = parts["model"]["vocab"], parts["model"]["merges"]
+        joined = ["".join(m if isinstance(m, list) else m.split(" ")) for m in merges]
+        self.by_rank = None
+        if parts["pre_tokenizer"] == BYTE_LEVEL and not parts["normalizer"] and all(vocab[t] == 256 + k for k, t in enumerate(joined)):
+            byte = byte_symbols()
+            ranks = {bytes(map(byte.__getitem__, t)): i for t, i in vocab.items() if t not in self.special.ids}
+            self.by_rank = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def _ordinary(self, text: str) -> bytes:
+        # The pattern's look-ahead takes the square of the length of white space.
+        if self.by_rank and not LONG_SPACE.search(text):
+            return self.by_rank.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        return encode_by_pieces(text, self.special, self.ids_of)
+        parts = self.special.split(text)
+        return b"".join(self.special.ids[p].to_bytes(4, "little") if k % 2 else self._ordinary(p) for k, p in enumerate(parts))
 
 
 @lru_cache(maxsize=2)
@@ -73,7 +92,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
                     rows.append((doc_id, k, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
+    # Ids go as text, since pandas makes inexact numbers of whole ones among nulls.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECE_SCHEMA)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def least_bins(lengths: np.ndarray, capacity: int) -> int:

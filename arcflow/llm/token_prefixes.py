@@ -221,9 +221,17 @@ def token_budget_report(docs: DataFrame, tokenizer_path: str, limit: int = 2048)
     """Per row of ``docs``: doc_id, n_bytes of its text in UTF-8, n_tokens and
     over_limit, whether it has more than ``limit`` tokens. A null text counts
     as empty."""
-    counted = prefix_token_steps(docs.select("doc_id", "text"), tokenizer_path)
-    return counted.select(
+    sent = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    @F.pandas_udf(LongType())
+    def total(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # The last prefix is the text; its count leaves the worker without the others.
+        counts = counter(sent.value)
+        for texts in batches:
+            yield pd.Series([int(np.frombuffer(counts.steps(t or ""), "<i2").sum(dtype=np.int64)) for t in texts], dtype="int64")
+
+    return docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        total_tokens().alias("n_tokens"),
+        total("text").alias("n_tokens"),
     ).withColumn("over_limit", F.col("n_tokens") > limit)
