@@ -28,7 +28,7 @@ from arcflow.sources import gml_catalog_scan, read_landing_folder, read_readings
 
 
 def convert_landed_files(
-    files: DataFrame, catalog_df: DataFrame, out: str, prefix: str = DEFAULT_PREFIX, n_files: int | None = None
+    files: DataFrame, catalog_df: DataFrame, out: str, prefix: str = DEFAULT_PREFIX
 ) -> dict[str, DataFrame]:
     """Converts landed files into readings under ``out``:
 
@@ -47,7 +47,7 @@ def convert_landed_files(
     )
     arcs = scan.where(F.col("pos").isNotNull()).drop("reason")
     unknown = _store(unknown_arc_ids(arcs, catalog_df), f"{out}/unknown_ids")
-    csv_compaction_sink(arcs_to_readings(arcs, catalog_names(catalog_df)), f"{out}/csv", n_files)
+    csv_compaction_sink(arcs_to_readings(arcs, catalog_names(catalog_df)), f"{out}/csv")
     return {
         "readings": read_readings(spark, f"{out}/csv", fmt="csv"),
         "bad_files": bad,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from arcflow.functions import day_name_key
 from arcflow.operators import aggregates as agg
-from arcflow.operators import behaviour, zones
+from arcflow.operators import behaviour, network, profiles, series, zones
 from arcflow.operators import catalog as cat
 from arcflow.operators import coverage as cov
 from arcflow.operators import files as fil
@@ -335,12 +335,12 @@ def snapshot_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_compaction_roundtrip_job(
-    spark: SparkSession, tables_dir: str, n_files: int = 4, out: str | None = None
+    spark: SparkSession, tables_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Compacts the readings into ``n_files`` headerless CSV files and reads
+    """Compacts the readings into a few headerless CSV files and reads
     them back by position."""
     out = job_dir(spark, "csv_compaction", tables_dir, out)
-    csv_compaction_sink(readings(spark, tables_dir), f"{out}/csv", n_files)
+    csv_compaction_sink(readings(spark, tables_dir), f"{out}/csv")
     mark_done(spark, out)
     return read_readings(spark, f"{out}/csv", fmt="csv")
 
@@ -388,3 +388,30 @@ def daily_state_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stuck_sensors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.stuck_sensors(readings(spark, tables_dir))
+
+
+# -- series, network and groups of sensors ------------------------------------------
+
+
+def _geometries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "arc_catalog")).select("arc_id", "pos", "geometry")
+
+
+def gap_filled_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.gap_filled_series(readings(spark, tables_dir))
+
+
+def flow_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.flow_forecast(readings(spark, tables_dir), feed(spark, tables_dir))
+
+
+def congestion_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.congestion_spread(readings(spark, tables_dir), _geometries(spark, tables_dir))
+
+
+def travel_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.travel_times(readings(spark, tables_dir), _geometries(spark, tables_dir))
+
+
+def sensor_profile_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.sensor_profile_groups(readings(spark, tables_dir))

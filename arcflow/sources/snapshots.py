@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from arcflow.schema import ARC_ATTRIBUTES, ARC_SCAN_COLUMNS, DEFAULT_PREFIX, SNAPSHOT_XML_SCHEMA
 
@@ -37,7 +39,8 @@ _ROOT_TAG = r"^<([^\s/>!?]+)"
 _ELEMENTS = "donnees|TableDonneesArcs|ARC"
 _OTHER_ELEMENT = rf"(</?)(?!(?:{_ELEMENTS})[\s/>])((?i:{_ELEMENTS})[\s/>])"
 _ATTRIBUTES = "|".join(ARC_ATTRIBUTES)
-_OTHER_ATTRIBUTE = rf"(\s)(?!(?:{_ATTRIBUTES})\s*=)((?i:{_ATTRIBUTES})\s*=)"
+# An attribute's name stands behind the element's name or the value before it.
+_OTHER_ATTRIBUTE = rf"""((?:<(?i:{_ELEMENTS})|["'])\s+)(?!(?:{_ATTRIBUTES})\s*=)((?i:{_ATTRIBUTES})\s*=\s*(?=["']))"""
 
 # White space, comments and processing instructions up to the end of a body.
 _MISC_TAIL = r"\s*(?:<!--(?s:.*?)-->\s*|<\?(?s:.*?)\?>\s*)*$"
@@ -54,16 +57,52 @@ def snapshot_files(feed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 _ENCODING = r"""^(?:\xEF\xBB\xBF)?<\?xml[^>]*?\sencoding\s*=\s*["']([^"']*)"""
 
 
+#: Single-byte encodings of European texts, by the names that documents declare.
+_CODE_PAGES = {f"WINDOWS-{n}": f"cp{n}" for n in range(1250, 1259)} | {
+    f"ISO-8859-{n}": f"iso8859-{n}" for n in (2, 3, 4, 5, 7, 9, 10, 13, 14, 15, 16)
+}
+
+
+def _from_code_page(latin: Column, name: str) -> Column:
+    """Text of a single-byte encoding, from its bytes read as ISO-8859-1; null if a
+    byte has no meaning there."""
+    high = [bytes([b]) for b in range(128, 256)]
+    known = [b for b in high if b.decode(name, "ignore")]
+    unknown = "".join(f"\\x{{{b[0]:x}}}" for b in high if b not in known)
+    text = F.translate(latin, b"".join(known).decode("ISO-8859-1"), b"".join(known).decode(name))
+    return F.when(~F.regexp_like(latin, F.lit(f"[{unknown}]")), text) if unknown else text
+
+
+@F.pandas_udf(StringType())
+def _from_utf16(content: pd.Series) -> pd.Series:
+    """Text of two-byte encodings, null where the bytes are not valid. The built-in
+    function would stop the job there."""
+
+    def text(data: bytes | None) -> str | None:
+        try:
+            return data and data.decode("utf-16-be" if data[:1] in (b"\xfe", b"\0") else "utf-16-le")
+        except UnicodeDecodeError:
+            return None
+
+    return content.map(text)
+
+
 def xml_text(content) -> Column:
     """The text of an XML file's bytes, decoded as the file declares, else as
-    UTF-8. Null for bytes that are not valid in that encoding, and for
-    encodings other than UTF-8, ASCII and ISO-8859-1."""
+    UTF-8: UTF-8, ASCII, UTF-16, ISO-8859 and the Windows code pages. Null for
+    bytes that are not valid in that encoding, and for other encodings."""
     content = F.col(content) if isinstance(content, str) else content
-    head = F.decode(F.substring(content, 1, 200), "ISO-8859-1")
-    encoding = F.upper(F.regexp_extract(head, _ENCODING, 1))
-    return F.when(encoding.isin("ISO-8859-1", "LATIN1"), F.decode(content, "ISO-8859-1")).when(
-        encoding.isin("", "UTF-8", "UTF8", "US-ASCII", "ASCII"), F.try_validate_utf8(content.cast("string"))
+    latin = F.decode(content, "ISO-8859-1")
+    encoding = F.upper(F.regexp_extract(F.decode(F.substring(content, 1, 200), "ISO-8859-1"), _ENCODING, 1))
+    two_bytes = F.hex(F.substring(content, 1, 2)).isin("FEFF", "FFFE", "003C", "3C00")
+    text = (
+        F.when(two_bytes, _from_utf16(F.when(two_bytes, content)))
+        .when(encoding.isin("ISO-8859-1", "LATIN1"), latin)
+        .when(encoding.isin("", "UTF-8", "UTF8", "US-ASCII", "ASCII"), F.try_validate_utf8(content.cast("string")))
     )
+    for declared, name in _CODE_PAGES.items():
+        text = text.when(encoding == declared, _from_code_page(latin, name))
+    return text
 
 
 def read_landing_folder(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -91,11 +130,9 @@ def read_landing_folder(spark: SparkSession, folder: str, prefix: str = DEFAULT_
     return found.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
 
 
-def parse_snapshot_bodies(files: DataFrame, partitions: int | None = None) -> DataFrame:
+def parse_snapshot_bodies(files: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed document), ``root`` (root element name) and
-    ``well_formed`` to rows carrying a ``body``. Parsing takes more time than
-    reading: ``partitions`` deals out files that are stored in few splits."""
-    files = files.repartition(partitions) if partitions else files
+    ``well_formed`` to rows carrying a ``body``."""
     files = files.withColumn("_rest", F.regexp_replace("body", _PROLOG, ""))
     exact = F.regexp_replace(F.regexp_replace("_rest", _OTHER_ELEMENT, "$1other-$2"), _OTHER_ATTRIBUTE, "$1other-$2")
     # The parser stops at the end of its root element. In one more element it

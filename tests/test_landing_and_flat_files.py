@@ -28,6 +28,10 @@ def test_landing_folder_to_readings(spark):
         "trafic-z1-10-14-08-09.xml": ARC.format(1).encode("latin-1"),
         "trafic-z1-10-14-08-12.xml": b"",
         "trafic-z1-10-14-08-15.xml.part": b"",
+        "trafic-z1-10-14-08-18.xml": (LATIN.replace("ISO-8859-1", "Windows-1252") + ARC.format(1) + "<!--\u20ac-->").encode("cp1252"),
+        "trafic-z1-10-14-08-21.xml": (LATIN.replace("ISO-8859-1", "utf-16") + ARC.format(1)).encode("utf-16"),
+        "trafic-z1-10-14-08-24.xml": (LATIN.replace("ISO-8859-1", "utf-16") + ARC.format(1)).encode("utf-16")[:-1],
+        "trafic-z1-10-14-08-27.xml": LATIN.replace("ISO-8859-1", "windows-1252").encode() + b"<donnees>\x81</donnees>",
     }
     for name, content in files.items():
         with open(f"{top}/in/{name}", "wb") as f:
@@ -38,11 +42,11 @@ def test_landing_folder_to_readings(spark):
             "<pktd:ArcFeature><id>1</id><name>Qu\xe9 &#8217;</name></pktd:ArcFeature>\n</c>"
         )
     rows = landing_folder_to_readings(spark, f"{top}/in", f"{top}/catalog.gml", f"{top}/out").collect()
-    assert [(r.file_name[-9:], r.pos, r.arc_id, r.name, r.state, r.flow, str(r.snapshot_ts)) for r in rows] == [
-        ("08-03.xml", 0, "1", "Qu\xe9 \u2019", 1, 4, "2031-10-14 08:03:00")
+    assert sorted((r.file_name[-9:], r.pos, r.arc_id, r.name, r.state, r.flow, str(r.snapshot_ts)) for r in rows) == [
+        (f"08-{m}.xml", 0, "1", "Qu\xe9 \u2019", 1, 4, f"2031-10-14 08:{m}:00") for m in ("03", "18", "21")
     ]
     bad = {r.file_name[-9:]: r.reason for r in spark.read.parquet(f"{top}/out/bad_files").collect()}
-    assert bad == {"08-09.xml": "malformed", "08-12.xml": "empty"}
+    assert bad == {"08-09.xml": "malformed", "08-12.xml": "empty", "08-24.xml": "malformed", "08-27.xml": "malformed"}
     assert [r.arc_id for r in spark.read.parquet(f"{top}/out/unknown_ids").collect()] == ["2"]
 
 

@@ -40,7 +40,7 @@ def test_csv_keeps_awkward_values(spark):
     ]
     df = spark.createDataFrame(rows, READINGS_TEXT_SCHEMA)
     out = tempfile.mkdtemp(prefix="csv-")
-    csv_compaction_sink(df, f"{out}/c", 2)
+    csv_compaction_sink(df, f"{out}/c", 1000)
     back = read_readings(spark, f"{out}/c", "csv")
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     assert len(glob.glob(f"{out}/c/part-*")) <= 2
@@ -88,7 +88,7 @@ def test_daily_totals_keep_any_day_and_name(spark):
 def test_csv_keeps_line_breaks(spark):
     rows = [(str(k), name, *[name] * 10) for k, name in enumerate(AWKWARD)]
     out = tempfile.mkdtemp(prefix="csv-")
-    csv_compaction_sink(spark.createDataFrame(rows, READINGS_TEXT_SCHEMA), f"{out}/c", 2)
+    csv_compaction_sink(spark.createDataFrame(rows, READINGS_TEXT_SCHEMA), f"{out}/c", 1000)
     assert sorted(map(tuple, read_readings(spark, f"{out}/c", "csv").collect()), key=repr) == sorted(rows, key=repr)
 
 

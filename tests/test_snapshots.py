@@ -13,6 +13,7 @@ from arcflow.operators import files
 from arcflow.operators.catalog import unknown_arc_ids
 from arcflow.plans import ingest, jobs
 from arcflow.sources import scan_snapshots
+from arcflow.sources.snapshots import arc_elements
 from tests import brute
 
 
@@ -168,3 +169,12 @@ def test_well_formed_bodies_are_told_apart(spark):
         assert sum(r["pos"] is not None for r in own) == n, name
     idents = {r["file_name"]: r["ident"] for r in rows}
     assert idents["plain"] == "1" and idents["attribute_case"] is None
+
+
+def test_names_in_another_case_are_not_renamed_inside_values(spark):
+    body = (
+        """<donnees><TableDonneesArcs><ARC ident="x" Ident="1" EtatExp="voir debit = 3" etat='2' debit="7" Debit="5"/>"""
+        """<arc Ident="9"/></TableDonneesArcs></donnees>"""
+    )
+    rows = arc_elements(spark.createDataFrame([("f", body)], "file_name string, body string")).collect()
+    assert [(r.ident, r.etat, r.etat_exp, r.debit) for r in rows] == [("1", None, "voir debit = 3", "5")]
