@@ -30,10 +30,6 @@ PER_LIST, MAX_LISTS = 512, 2048
 PARTS, CODES = 8, 64
 #: Members and queries of a list that one task compares.
 BLOCK = 4096
-#: A list is probed if the border to it is nearer than this part of the linking
-#: distance. A link that crosses a border farther away would have to point
-#: straight at it, which in many dimensions hardly happens.
-PROBED = 0.5
 
 
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -75,12 +71,13 @@ class VectorIndex:
         return codes, np.linalg.norm(left - meant, axis=1)
 
     def probes(self, x: np.ndarray, reach: float) -> list[np.ndarray]:
-        """For each vector its own list first, then those whose border is near."""
+        """For each vector its own list first, then all that can hold a vector within ``reach``:
+        those whose border is no farther away."""
         squares = (self.centres**2).sum(axis=1) - 2 * x @ self.centres.T
         own = squares.argmin(axis=1)
         with np.errstate(divide="ignore", invalid="ignore"):
             border = (squares - squares[np.arange(len(x)), own][:, None]) / (2 * self.between[own])
-        near = border <= reach * PROBED
+        near = border <= reach + 1e-6
         near[np.arange(len(x)), own] = False
         return [np.append(o, np.flatnonzero(others)) for o, others in zip(own, near, strict=True)]
 
@@ -112,14 +109,17 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     """vec_id, label and digest of each vector; the digest is null for vectors
-    that link with nothing."""
+    that link with nothing, also those of another length than most."""
+    sizes = vectors.where("embedding IS NOT NULL").groupBy(F.size("embedding").alias("n")).count()
+    usual = sizes.orderBy(F.desc("count"), "n").first()
+    width = usual["n"] if usual else 0
 
     @F.pandas_udf("binary")
     def digest(labels: pd.Series, embeddings: pd.Series) -> pd.Series:
         out = []
         for label, e in zip(labels, embeddings, strict=True):
             x = np.array([] if e is None else e, np.float64)
-            good = not pd.isna(label) and np.isfinite(x).all() and x.any()
+            good = len(x) == width and not pd.isna(label) and np.isfinite(x).all() and x.any()
             out.append(hashlib.blake2b(f"{int(label)} ".encode() + x.tobytes(), digest_size=16).digest() if good else None)
         return pd.Series(out, dtype=object)
 
@@ -139,8 +139,9 @@ def _entries(classes: DataFrame, index: VectorIndex, reach: float) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), 1024):
                 batch = whole.iloc[at : at + 1024]
-                raw = np.stack(batch["embedding"].to_list()).astype(np.float64)
-                x = raw / np.linalg.norm(raw, axis=1, keepdims=True)
+                raw = np.stack(batch["embedding"].to_list())
+                x = raw.astype(np.float64)
+                x /= np.linalg.norm(x, axis=1, keepdims=True)
                 probes = index.probes(x, reach)
                 own = np.array([p[0] for p in probes])
                 codes, error = index.encode(x - index.centres[own])
@@ -180,7 +181,8 @@ def _compare(entries: DataFrame, index: VectorIndex, reach: float, min_cosine: f
         index, queries, members = sent.value, block[block["query"]], block[~block["query"]]
         counts, links = [], []
         if len(queries) and len(members):
-            m, q = (np.stack([np.frombuffer(v) for v in part["vector"]]) for part in (members, queries))
+            kind = f"f{len(block['vector'].iloc[0]) // index.centres.shape[1]}"  # as stored, so mostly four bytes
+            m, q = (np.stack([np.frombuffer(v, kind) for v in part["vector"]]).astype(np.float64) for part in (members, queries))
             m_size, q_size = np.linalg.norm(m, axis=1), np.linalg.norm(q, axis=1)
             codes = np.stack([np.frombuffer(c, np.uint8) for c in members["codes"]])
             within = reach + members["error"].to_numpy() + 1e-6
@@ -214,8 +216,8 @@ def vector_link_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     ``min_cosine``. n_links counts the other vectors linked directly,
     component_id is the smallest vec_id that links reach, and kept marks the
     vector of that id. Vectors without a label, null or zero ones and those with
-    a component that is null or not finite link with nothing. All vectors have
-    one length. Every link given is true; about one in a thousand may be missed.
+    a component that is null or not finite link with nothing, nor do those of another
+    length than most. No link is lost: every list that can hold one is probed.
     """
     checkpoint_dir(vectors.sparkSession)
     keyed = _usable(vectors)
@@ -230,7 +232,9 @@ def vector_link_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     if rows:
         sample = np.array([r[0] for r in rows], np.float64)
         sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-        index = VectorIndex.fit(sample, int(np.clip(classes.count() // PER_LIST, 1, MAX_LISTS)))
+        # Labels are searched apart, so the largest one says how many lists are of use.
+        largest = classes.groupBy("label").count().agg(F.max("count")).first()[0]
+        index = VectorIndex.fit(sample, int(np.clip(largest // PER_LIST, 1, MAX_LISTS)))
         compared = _compare(_entries(classes, index, reach), index, reach, min_cosine).checkpoint()
         counts = compared.where("id IS NOT NULL").groupBy("id").agg(F.sum("n").alias("n"))
         labels = component_labels(compared.where("a IS NOT NULL").select("a", "b"))
