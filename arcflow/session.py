@@ -57,22 +57,26 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_run(spark: SparkSession, folder: str) -> str | None:
-    """The newest ``run=<id>`` sub-folder of ``folder`` whose writes all
-    completed (its ``_DONE`` marker exists), or None."""
+def done_runs(spark: SparkSession, folder: str) -> list[str]:
+    """The ``run=<id>`` sub-folders of ``folder`` whose writes all completed (their
+    ``_DONE`` marker exists), oldest first."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(folder)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(base):
-        return None
-    done = [
+        return []
+    return sorted(
         st.getPath().toString()
         for st in fs.listStatus(base)
         if st.isDirectory()
         and st.getPath().getName().startswith("run=")
         and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_DONE"))
-    ]
-    return max(done) if done else None
+    )
+
+
+def latest_run(spark: SparkSession, folder: str) -> str | None:
+    """The newest of :func:`done_runs`, or None."""
+    return max(done_runs(spark, folder), default=None)
 
 
 def mark_done(spark: SparkSession, run_dir: str) -> None:
