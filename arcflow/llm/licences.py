@@ -83,13 +83,68 @@ NOTICES = {
         "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders "
         "all of Affirmer's Copyright and Related Rights",
     ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "Boost": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license",
+    ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+        "THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "zlib": [
+        "Licensed under the zlib license.",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software.",
+    ],
+}
+#: Titles of the licences' own texts.
+TITLES = {
+    "Apache": "Apache License Version 2.0, January 2004",
+    "GPL": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "MPL": "Mozilla Public License Version 2.0",
+    "CC BY": "Creative Commons Attribution 4.0 International Public License",
+    "CC BY-SA": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "CC BY-NC": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+}
+#: Short names that files state in a line ``SPDX-License-Identifier: <name>``.
+SPDX_NAMES = {
+    "MIT": ["MIT"],
+    "Apache": ["Apache-2.0"],
+    "BSD": ["BSD-3-Clause", "BSD-2-Clause"],
+    "GPL": ["GPL-3.0-or-later", "GPL-2.0-only"],
+    "LGPL": ["LGPL-2.1-or-later", "LGPL-3.0-only"],
+    "AGPL": ["AGPL-3.0-or-later"],
+    "MPL": ["MPL-2.0"],
+    "CC BY": ["CC-BY-4.0"],
+    "CC BY-SA": ["CC-BY-SA-4.0"],
+    "CC BY-NC": ["CC-BY-NC-4.0"],
+    "CC0": ["CC0-1.0"],
+    "ISC": ["ISC"],
+    "Boost": ["BSL-1.0"],
+    "EPL": ["EPL-2.0"],
+    "Unlicense": ["Unlicense"],
+    "zlib": ["Zlib"],
 }
+for _family, _own in NOTICES.items():
+    _own += [TITLES[f] for f in TITLES if f == _family] + [f"SPDX-License-Identifier: {n}" for n in SPDX_NAMES[_family]]
 #: Sentences on rights that name no licence of these families.
 OTHERS = [
     "All rights reserved.",
     "Licensed under the terms of the agreement.",
     "Released under a licence of its own.",
     "This work is protected by copyright.",
+    "SPDX-License-Identifier: LicenseRef-Internal",
+    "SPDX-License-Identifier: Proprietary",
+    "SPDX-License-Identifier: NONE",
     "The driving license was issued by the general public office under the law.",
 ]
 FAMILIES = list(NOTICES)
@@ -151,7 +206,7 @@ def fit_licence_model(docs: DataFrame) -> LicenceModel:
     texts, classes = OTHERS * 40 + background, [NONE] * (len(OTHERS) * 40 + len(background))
     for k, notices in enumerate(NOTICES.values()):
         for notice in notices:
-            for _ in range(120 // len(notices)):
+            for _ in range(240 // len(notices)):
                 words = notice.split()
                 kept = [w for w in words if len(words) < 10 or rng.random() > 0.1]
                 around = background[rng.integers(len(background))].split()
@@ -218,7 +273,7 @@ def _scan(texts: list[str], model: LicenceModel, notices: _Notices) -> Iterator[
 
     Paragraphs are scored in overlapping windows. Around those that the
     classifier gives to a family, the passages closest to a notice are taken, as
-    long as the classifier gives them to the same family and they do not overlap.
+    long as the classifier rather gives them to the same family than not, and they do not overlap.
     """
     raw, starts, one, two = _grams(texts)
     if not len(starts):
@@ -256,7 +311,7 @@ def _scan(texts: list[str], model: LicenceModel, notices: _Notices) -> Iterator[
         likely = model.probabilities(scores(at[:, 0], at[:, 1]))
         taken = np.zeros(high - low, bool)
         for (_, alike, a, b, family), (start_word, stop_word), p in zip(found, at.tolist(), likely, strict=True):
-            if p.argmax() == family and not taken[a : b + 2].any():
+            if p[family] >= 0.5 and not taken[a : b + 2].any():
                 taken[a : b + 2] = True
                 words = raw[starts[start_word] : starts[stop_word] if stop_word < len(starts) else len(raw)]
                 text = int(text_of[start_word])

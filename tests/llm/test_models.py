@@ -147,3 +147,19 @@ def test_wrapped_licence_headers_are_found(spark):
     expected = {(100 + i, 2, family) for i, family in enumerate(WRAPPED)} | {(200, 1, "MIT"), (200, 2, "Apache")}
     assert {(r["doc_id"], r["line"], r["family"]) for r in found if r["doc_id"] < 201} == expected
     assert not [r for r in found if r["doc_id"] in (201, 202) or r["doc_id"] == 203 and r["similarity"] == 1]
+
+
+def test_short_names_titles_and_more_families_are_found(spark):
+    docs = [(f"# SPDX-License-Identifier: {name}\nimport os", {family}) for family, names in licences.SPDX_NAMES.items() for name in names]
+    docs += [("// SPDX-License-Identifier: WTFPL\nint main", set()), ("SPDX-License-Identifier: OFL-1.1", set())]
+    docs += [
+        ("   Apache License\n   Version 2.0, January 2004\n\n   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", {"Apache"}),
+        ("Creative Commons Attribution 4.0 International Public License\n\nBy exercising the Licensed Rights", {"CC BY"}),
+        ("This is free and unencumbered software released into the public\ndomain.\n\nAnyone is free to copy", {"Unlicense"}),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(docs)], "doc_id long, text string")
+    model = licences.fit_licence_model(rows.where("doc_id < 0"))
+    found = {i: set() for i in range(len(docs))}
+    for r in licences.find_licences(rows, model).collect():
+        found[r["doc_id"]].add(r["family"])
+    assert found == {i: family for i, (_, family) in enumerate(docs)}
