@@ -28,6 +28,8 @@ from arcflow.llm.pieces import Remembered, SpecialSplitter, cut_before_spaces, l
 
 NEVER = 1 << 60
 MAX_PAIRS = 200_000
+#: Prefixes of words that a worker remembers, about 150 MB, and their longest.
+MAX_PREFIXES, REMEMBERED_LETTERS = 600_000, 24
 
 
 class PrefixCounter:
@@ -45,6 +47,9 @@ class PrefixCounter:
         self.rank = {(a, b): r for r, (a, b) in enumerate(model["merges"])}
         self.parts = {a + b: (a, b) for a, b in self.rank}
         self.kept_apart: dict[tuple[str, str], bool] = {}
+        #: For each prefix of a word: its last token inside a longer word, and its
+        #: token counts there and as a whole word.
+        self.ends: dict[str, tuple[str, int, int]] = {}
         tokenizer = library_tokenizer(tokenizer_json)
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -88,25 +93,34 @@ class PrefixCounter:
     def word_counts(self, word: str) -> list[int]:
         """Token counts of word[:1], word[:2], ... each taken as a whole word;
         ``word`` in the vocabulary's own symbols."""
-        whole, inside, known, apart = self.whole, self.vocab, self.kept_apart, self.apart
+        whole, inside, known, apart, ends = self.whole, self.vocab, self.kept_apart, self.apart, self.ends
+        if len(ends) > MAX_PREFIXES:
+            ends.clear()
         last, count, counts = [""], [0], []
         for j in range(1, len(word) + 1):
-            inner = closed = 0
-            for i in range(j - 1, max(0, j - self.longest) - 1, -1):
-                token = word[i:j]
-                if not inner and token in inside:
-                    pair = last[i], token
-                    if not i or (known[pair] if pair in known else apart(*pair)):
-                        last.append(token)
-                        inner = count[i] + 1
-                if not closed and (ending := whole.get(token)):
-                    pair = last[i], ending
-                    if not i or (known[pair] if pair in known else apart(*pair)):
-                        closed = count[i] + 1
-                if closed and inner:
-                    break
-            count.append(inner)
-            counts.append(closed)
+            # Many words begin alike, and what ends a prefix depends on nothing after it.
+            prefix = word[:j] if j <= REMEMBERED_LETTERS else ""
+            if (found := ends.get(prefix)) is None:
+                inner = closed = 0
+                for i in range(j - 1, max(0, j - self.longest) - 1, -1):
+                    token = word[i:j]
+                    if not inner and token in inside:
+                        pair = last[i], token
+                        if not i or (known[pair] if pair in known else apart(*pair)):
+                            final = token
+                            inner = count[i] + 1
+                    if not closed and (ending := whole.get(token)):
+                        pair = last[i], ending
+                        if not i or (known[pair] if pair in known else apart(*pair)):
+                            closed = count[i] + 1
+                    if closed and inner:
+                        break
+                found = final, inner, closed
+                if prefix:
+                    ends[prefix] = found
+            last.append(found[0])
+            count.append(found[1])
+            counts.append(found[2])
         return counts
 
     def _word_steps(self, word: str) -> bytes:
