@@ -21,7 +21,16 @@ def _pull(links: DataFrame, smaller_only: bool) -> DataFrame:
         pulled = moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
     else:
         pulled = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return pulled.where("a != b").distinct()
+    return pulled.where("a != b")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether each node has one link to a smaller one at most, which has none."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 OR up = 1 AND down = 1").isEmpty()
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -34,14 +43,8 @@ def component_labels(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    before = None
-    while True:
-        now = now.checkpoint()
-        state = now.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
-        if state == before:
-            break
-        before = state
-        now = _pull(_pull(now, smaller_only=False), smaller_only=True)
+    while not _settled(now := now.checkpoint()):
+        now = _pull(_pull(now, smaller_only=False), smaller_only=True).distinct()
     return now.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
         now.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()
     )
