@@ -10,6 +10,15 @@ from arcflow.operators.sqltext import int_sql, ts_sql
 from arcflow.schema import DEFAULT_YEAR, READING_COLUMNS
 
 _NUMERIC = {"state", "flow"}
+#: Rows that one task groups, about.
+ROWS_PER_TASK = 500_000
+
+
+def grouping_tasks(readings: DataFrame) -> int:
+    """Tasks among which the readings are dealt before they are grouped, so that the
+    groups in a task's memory stay as many however large the table is. A stored
+    table is counted without reading its values."""
+    return max(readings.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // ROWS_PER_TASK))
 
 
 def typed_measures(readings: DataFrame, strict: bool = False) -> DataFrame:
@@ -88,7 +97,7 @@ WHERE reason IS NOT NULL
 
 def deduplicated_readings(readings: DataFrame) -> DataFrame:
     """Each distinct twelve-field row once (null equal to null)."""
-    return readings.select(*READING_COLUMNS).distinct()
+    return readings.select(*READING_COLUMNS).repartition(grouping_tasks(readings), *READING_COLUMNS).distinct()
 
 
 DEDUPLICATED_READINGS_SQL = "SELECT DISTINCT * FROM arc_readings"
