@@ -12,9 +12,6 @@ earlier run left is ever removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,38 +52,23 @@ def daily_result_scan(spark: SparkSession, path: str) -> DataFrame:
 
 #: Size of a compacted file that is aimed at, before it is written as text.
 FILE_BYTES = 256 * 1024 * 1024
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings that hold for one write."""
-    before = {k: spark.conf.get(k, None) for k in values}
-    try:
-        for k, v in values.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+#: Length of a reading's line, about.
+LINE_BYTES = 80
 
 
 def csv_compaction_sink(readings: DataFrame, path: str, file_bytes: int = FILE_BYTES, mode: str = "errorifexists") -> None:
     """Compacts readings into headerless twelve-field CSV files of about
     ``file_bytes`` at ``path``: a small table gives one file, a large one as many as
-    its size asks for, each from a task of its own. Every value survives a read with
-    :func:`arcflow.sources.read_readings` unchanged. Line breaks are escaped, so
-    that large files can be read in parts."""
-    lines = readings.select([one_line(c).alias(c) for c in readings.columns]).hint("rebalance")
-    writer = lines.write.mode(mode)
+    its size asks for. The rows are written where they are read, without a shuffle.
+    Every value survives a read with :func:`arcflow.sources.read_readings`
+    unchanged. Line breaks are escaped, so that large files can be read in parts."""
+    per_file = max(1, file_bytes // LINE_BYTES)
+    lines = readings.select([one_line(c).alias(c) for c in readings.columns])
+    writer = lines.coalesce(max(1, -(-readings.count() // per_file))).write.mode(mode)
     for k, v in CSV_OPTIONS.items():
         if k not in ("multiLine",):
             writer = writer.option(k, v)
-    by_size = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
-        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    }
-    with _settings(readings.sparkSession, by_size):
-        writer.csv(path)
+    writer.option("maxRecordsPerFile", per_file).csv(path)
 
 
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])

@@ -35,3 +35,12 @@ def test_readings_are_grouped_by_more_tasks_the_more_there_are(spark, monkeypatc
     monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
     assert group(readings(spark, 1000)).rdd.getNumPartitions() == 10
     assert group(readings(spark, 2000)).rdd.getNumPartitions() == 20
+
+
+def test_csv_files_are_cut_by_size_without_a_shuffle(spark):
+    out = tempfile.mkdtemp(prefix="csv-") + "/c"
+    rows = readings(spark, 100).coalesce(1)
+    written = [p for p in plans(spark, lambda: csv_compaction_sink(rows, out, 800)) if "InsertIntoHadoopFs" in p]
+    assert written and not any("Exchange" in p for p in written)
+    assert len(glob.glob(f"{out}/part-*")) == 10
+    assert sorted(read_readings(spark, out, "csv").collect(), key=repr) == sorted(rows.collect(), key=repr)
