@@ -106,7 +106,7 @@ DEDUPLICATED_READINGS_SQL = "SELECT DISTINCT * FROM arc_readings"
 def repeated_snapshot_rows(readings: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, with ``n_copies``."""
     return (
-        readings.groupBy(*READING_COLUMNS)
+        readings.repartition(grouping_tasks(readings), *READING_COLUMNS).groupBy(*READING_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
