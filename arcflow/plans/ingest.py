@@ -21,7 +21,7 @@ from arcflow.operators.catalog import unknown_arc_ids
 from arcflow.operators.files import arcs_to_readings
 from arcflow.operators.joins import catalog_names
 from arcflow.plans.jobs import _store, catalog, feed, job_dir, job_home, readings
-from arcflow.session import checkpoint_dir, mark_done
+from arcflow.session import checkpoint_dir, mark_done, write_settings
 from arcflow.schema import DEFAULT_PREFIX, DEFAULT_YEAR
 from arcflow.sinks import csv_compaction_sink
 from arcflow.sources import gml_catalog_scan, read_landing_folder, read_readings, scan_snapshots, snapshot_files
@@ -99,13 +99,19 @@ def snapshot_conversion_job(spark: SparkSession, tables_dir: str, out: str | Non
     return result
 
 
+#: Files of different days that a task writes at the same time. Only rows of further days
+#: are sorted by day first, which takes memory for all of them.
+OPEN_DAYS = 64
+
+
 def build_readings_table(readings_df: DataFrame, out: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Stores the readings as a typed table partitioned by day under
     ``out/table``, and rows whose state or flow text is present but not a
     number, with their original text, under ``out/quarantine``."""
     spark = readings_df.sparkSession
     typed = qual.typed_readings(readings_df, year)
-    typed.write.partitionBy("day").parquet(f"{out}/table")
+    with write_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS)}):
+        typed.write.partitionBy("day").parquet(f"{out}/table")
     qual.unparsable_measures(readings_df).write.parquet(f"{out}/quarantine")
     return read_typed_readings(spark, f"{out}/table")
 

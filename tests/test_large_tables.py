@@ -44,3 +44,10 @@ def test_csv_files_are_cut_by_size_without_a_shuffle(spark):
     assert written and not any("Exchange" in p for p in written)
     assert len(glob.glob(f"{out}/part-*")) == 10
     assert sorted(read_readings(spark, out, "csv").collect(), key=repr) == sorted(rows.collect(), key=repr)
+
+
+def test_days_are_written_without_sorting_the_readings(spark):
+    out = tempfile.mkdtemp(prefix="table-")
+    written = [p for p in plans(spark, lambda: build_readings_table(readings(spark, 100), out)) if "InsertIntoHadoopFs" in p]
+    assert written and not any(re.search(r"\bSort\b", p) for p in written)
+    assert len(glob.glob(f"{out}/table/day=*")) == 9
