@@ -116,6 +116,10 @@ def road_segments(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     ).join(speeds, "arc_id")
 
 
+#: Links between sensors that one task holds, about.
+LINKS_PER_TASK = 1_000_000
+
+
 def travel_times(readings: DataFrame, catalog: DataFrame, start: str | None = None, link: float = 1000.0) -> DataFrame:
     """``(arc_id, travel_s)``: the least time in seconds from the sensor ``start`` (the catalog's first, if
     None) over the road network to every sensor that can be reached.
@@ -125,12 +129,15 @@ def travel_times(readings: DataFrame, catalog: DataFrame, start: str | None = No
     are passed on from the sensors that got a better one, until none does. Each turn is
     cut off by a checkpoint.
     """
-    checkpoint_dir(readings.sparkSession)
+    spark = readings.sparkSession
+    checkpoint_dir(spark)
     roads = road_segments(readings, catalog).checkpoint()
     ends = roads.select("arc_id", F.col("end_x").alias("x"), F.col("end_y").alias("y"))
     starts = roads.select(F.col("arc_id").alias("to"), F.col("x").alias("to_x"), F.col("y").alias("to_y"), "length", "speed")
     links = within(ends, starts, link).where("arc_id != to")
     links = links.select("arc_id", "to", ((F.col("gap") + F.col("length")) / F.col("speed")).alias("s")).checkpoint()
+    # Kept dealt by sensor, so that a turn moves only the sensors with a better time.
+    links = links.repartition(max(spark.sparkContext.defaultParallelism, -(-links.count() // LINKS_PER_TASK)), "arc_id").persist()
     first = roads.where(F.col("arc_id") == start) if start is not None else roads.orderBy("pos").limit(1)
     best = first.select("arc_id", (F.col("length") / F.col("speed")).alias("travel_s"), F.lit(True).alias("better")).checkpoint()
     while best.where("better").limit(1).count():
@@ -140,4 +147,5 @@ def travel_times(readings: DataFrame, catalog: DataFrame, start: str | None = No
             F.least("travel_s", "found").alias("travel_s"),
             F.coalesce(F.col("found") < F.col("travel_s"), F.col("found").isNotNull()).alias("better"),
         ).checkpoint()
+    links.unpersist()
     return best.select("arc_id", "travel_s")

@@ -51,3 +51,12 @@ def test_days_are_written_without_sorting_the_readings(spark):
     written = [p for p in plans(spark, lambda: build_readings_table(readings(spark, 100), out)) if "InsertIntoHadoopFs" in p]
     assert written and not any(re.search(r"\bSort\b", p) for p in written)
     assert len(glob.glob(f"{out}/table/day=*")) == 9
+
+
+def test_links_between_sensors_stay_in_place_over_all_turns(spark):
+    places = [(str(k), k, f"{20 * k} 0 {20 * k + 10} 0") for k in range(3)]
+    found = []
+    catalog = spark.createDataFrame(places, "arc_id string, pos long, geometry string")
+    used = plans(spark, lambda: found.extend(travel_times(readings(spark, 100), catalog, link=10.0).collect()))
+    assert {r["arc_id"]: round(r["travel_s"], 6) for r in found} == {"0": 1.0, "1": 3.0, "2": 5.0}
+    assert any("InMemoryTableScan" in p for p in used)
