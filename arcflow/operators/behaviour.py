@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arcflow.functions import int32_value, snapshot_timestamp
 from arcflow.operators.aggregates import named
-from arcflow.operators.quality import with_snapshot_ts
+from arcflow.operators.quality import grouping_tasks, with_snapshot_ts
 from arcflow.schema import DEFAULT_YEAR
 
 
@@ -228,7 +228,8 @@ def three_minute_series(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
     def latest(c: str):
         return F.coalesce(*[F.max(F.when(F.col("late") == k, F.col(c))) for k in reversed(range(UPDATE_MINUTES))]).alias(c)
 
-    return slots.groupBy("arc_id", "slot_ts").agg(latest("flow"), latest("state"), F.count(F.lit(1)).alias("n_readings"))
+    dealt = slots.repartition(grouping_tasks(readings), "arc_id", "slot_ts")
+    return dealt.groupBy("arc_id", "slot_ts").agg(latest("flow"), latest("state"), F.count(F.lit(1)).alias("n_readings"))
 
 
 THREE_MINUTE_SERIES_SQL = """

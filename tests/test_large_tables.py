@@ -30,7 +30,7 @@ def plans(spark, run):
     return [found.apply(i).physicalPlanDescription() for i in range(before, found.size())]
 
 
-@pytest.mark.parametrize("group", [quality.deduplicated_readings, quality.repeated_snapshot_rows])
+@pytest.mark.parametrize("group", [quality.deduplicated_readings, quality.repeated_snapshot_rows, three_minute_series])
 def test_readings_are_grouped_by_more_tasks_the_more_there_are(spark, monkeypatch, group):
     monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
     assert group(readings(spark, 1000)).rdd.getNumPartitions() == 10
