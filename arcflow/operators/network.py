@@ -3,6 +3,8 @@ to every other."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,10 @@ def congestion_onsets(readings: DataFrame, year: int = DEFAULT_YEAR) -> DataFram
     return times.withColumn("_before", before).where("jam AND NOT _before").select("arc_id", "ts")
 
 
+#: Sensors of a map square that one task compares with as many others.
+SENSORS = 128
+
+
 def congestion_spread(
     readings: DataFrame, catalog: DataFrame, radius: float = 1000.0, window_s: int = 1800, year: int = DEFAULT_YEAR
 ) -> DataFrame:
@@ -43,26 +49,46 @@ def congestion_spread(
     ``radius`` apart that both have jams: how many jams of the first are followed by one of
     the second within ``window_s`` seconds, and after how long on average.
 
-    Jams meet in the time slots of that length which they can share, so no sensor's
-    jams are compared with all of another's.
+    A sensor travels as one row with the times of its jams, to the tasks of its own and the
+    neighbouring squares of the map. Squares with many sensors are dealt in blocks.
     """
+    checkpoint_dir(readings.sparkSession)
     second = F.timestamp_diff("SECOND", F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
-    onsets = congestion_onsets(readings, year).join(sensor_places(catalog), "arc_id").withColumn("t", second)
-    sensors = onsets.groupBy("arc_id", "x", "y").agg(F.count("*").alias("n_onsets"))
-    others = sensors.select(F.col("arc_id").alias("near_arc_id"), F.col("x").alias("to_x"), F.col("y").alias("to_y"))
-    pairs = within(sensors, others, radius).where("arc_id != near_arc_id").select("arc_id", "near_arc_id", "n_onsets")
-    slot = F.floor(F.col("t") / window_s)
-    first = onsets.select("arc_id", "t", F.explode(F.array(slot, slot + 1)).alias("slot"))
-    later = onsets.select(F.col("arc_id").alias("near_arc_id"), F.col("t").alias("u"), slot.alias("slot"))
-    delays = (
-        pairs.join(first, "arc_id").join(later, ["near_arc_id", "slot"])
-        .where(F.col("u").between(F.col("t") + 1, F.col("t") + window_s))
-        .groupBy("arc_id", "near_arc_id", "t").agg(F.min(F.col("u") - F.col("t")).alias("delay"))
-        .groupBy("arc_id", "near_arc_id").agg(F.count("*").alias("n_followed"), F.avg("delay").alias("mean_delay_s"))
+    times = congestion_onsets(readings, year).groupBy("arc_id").agg(F.sort_array(F.collect_list(second)).alias("times"))
+    cell = lambda c: F.floor(F.col(c) / (radius or 1.0))
+    sensors = times.join(sensor_places(catalog), "arc_id").select("arc_id", "x", "y", "times", cell("x").alias("cx"), cell("y").alias("cy")).checkpoint()
+    squares = sensors.groupBy("cx", "cy").agg(F.ceil(F.count("*") / SENSORS).cast("int").alias("blocks"))
+    step = F.explode(F.sequence(F.lit(-1), F.lit(1)))
+    beside = squares.withColumn("dx", step).withColumn("dy", step).select(
+        "cx", "cy", "blocks", (F.col("cx") + F.col("dx")).alias("to_cx"), (F.col("cy") + F.col("dy")).alias("to_cy")
     )
-    return pairs.join(delays, ["arc_id", "near_arc_id"], "left").select(
-        "arc_id", "near_arc_id", "n_onsets", F.coalesce("n_followed", F.lit(0)).cast("bigint").alias("n_followed"), "mean_delay_s"
+    meetings = beside.join(squares.toDF("to_cx", "to_cy", "to_blocks"), ["to_cx", "to_cy"])
+    own, every = F.pmod(F.xxhash64("arc_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("to_blocks") - 1))
+    dealt = sensors.join(meetings, ["cx", "cy"]).withColumn("own", own).withColumn("other", every)
+    kept = ["arc_id", "x", "y", "times"]
+    first = dealt.select(*kept, F.lit(True).alias("leads"), "cx", "cy", "own", "to_cx", "to_cy", "other")
+    later = dealt.select(*kept, F.lit(False), "to_cx", "to_cy", "other", "cx", "cy", "own")
+
+    def follow(block: pd.DataFrame) -> pd.DataFrame:
+        leads, found = block[block["leads"]], []
+        ids, x, y = (leads[c].to_numpy() for c in ("arc_id", "x", "y"))
+        n = np.array([len(t) for t in leads["times"]], np.int64)
+        t, sensor = np.concatenate([np.zeros(0, np.int64), *leads["times"]]), np.repeat(np.arange(len(ids)), n)
+        for other in block[~block["leads"]].itertuples():
+            near = (ids != other.arc_id) & (np.sqrt((x - other.x) ** 2 + (y - other.y) ** 2) <= radius)
+            if near.any():
+                delay = np.append(other.times, np.iinfo(np.int64).max)[np.searchsorted(other.times, t, side="right")] - t
+                soon = near[sensor] & (delay <= window_s)
+                followed = np.bincount(sensor[soon], minlength=len(ids))
+                total = np.bincount(sensor[soon], delay[soon], minlength=len(ids))
+                found.append(pd.DataFrame({"arc_id": ids, "near_arc_id": other.arc_id, "n_onsets": n, "n_followed": followed, "total": total})[near])
+        return pd.concat(found) if found else pd.DataFrame(columns=["arc_id", "near_arc_id", "n_onsets", "n_followed", "total"])
+
+    pairs = first.union(later).groupBy("cx", "cy", "own", "to_cx", "to_cy", "other").applyInPandas(
+        follow, "arc_id string, near_arc_id string, n_onsets long, n_followed long, total double"
     )
+    mean = F.when(F.col("n_followed") > 0, F.col("total") / F.col("n_followed"))
+    return pairs.select("arc_id", "near_arc_id", "n_onsets", "n_followed", mean.alias("mean_delay_s"))
 
 
 CONGESTION_SPREAD_SQL = r"""

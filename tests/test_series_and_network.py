@@ -15,6 +15,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 
+from arcflow.operators import network
 from arcflow.operators.network import CONGESTION_SPREAD_SQL
 from arcflow.operators.profiles import daily_profiles
 from arcflow.operators.series import GAP_FILLED_SERIES_SQL
@@ -34,6 +35,15 @@ def test_spread_of_jams(spark, sf_dir, odd_dir):
         assert_matches_sql(jobs.congestion_spread_job(spark, folder), folder, CONGESTION_SPREAD_SQL)
 
 
+def test_spread_of_jams_in_crowded_squares(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(network, "SENSORS", 3)
+    found = jobs.congestion_spread_job(spark, sf_dir)
+    assert_matches_sql(found, sf_dir, CONGESTION_SPREAD_SQL)
+    # A sensor travels with all its jams: the table is not joined jam by jam.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "times" in plan and "slot" not in plan
+
+
 def test_travel_times_are_the_shortest_ways(spark, sf_dir):
     con = duck_for(sf_dir)
     decimal = re.compile(r"[+-]?(?:\d+\.?\d*|\.\d+)$")
